@@ -245,3 +245,48 @@ def gold_categories(spark, root) -> DataFrame:
 
 def gold_prices(spark, root, rate_day: dt.date = R.DEFAULT_RATE_DAY) -> DataFrame:
     return G.gold_prices(gold_bigtable(spark, root), fetch_rates(spark, root, rate_day))
+
+
+# --- replies, landing zone, sketches --------------------------------------------------------
+
+def unwrap_store_replies(spark, root) -> DataFrame:
+    from ludoteca.plans.replies import unwrap_store_replies as run
+    return run(_t(spark, root, "store_replies"))
+
+
+def appid_redirects(spark, root) -> DataFrame:
+    from ludoteca.plans.replies import appid_redirects as run
+    return run(_t(spark, root, "app_documents"))
+
+
+def landing_inventory(spark, root) -> DataFrame:
+    from ludoteca.plans.landing import landing_inventory as run
+    return run(_t(spark, root, "landing_files"))
+
+
+def latest_snapshot_rows(spark, root) -> DataFrame:
+    from ludoteca.plans.landing import latest_snapshot_rows as run
+    return run(_t(spark, root, "landing_files"), _t(spark, root, "library_snapshots"))
+
+
+def approx_owners_per_game(spark, root) -> DataFrame:
+    return U.approx_owners_per_game(_t(spark, root, "library_snapshots"))
+
+
+def approx_daily_players(spark, root) -> DataFrame:
+    return U.approx_daily_players(_t(spark, root, "library_snapshots"))
+
+
+def approx_top_owned_games(spark, root) -> DataFrame:
+    return U.approx_top_owned_games(_t(spark, root, "library_snapshots"))
+
+
+def co_owned_games(spark, root, min_owners: int = 20) -> DataFrame:
+    return U.co_owned_games(_t(spark, root, "library_snapshots"), min_owners)
+
+
+def html_to_text_pages(spark, root) -> DataFrame:
+    from pyspark.sql import functions as F
+    from ludoteca.functions.html import html_to_text
+    pages = _t(spark, root, "pages")
+    return pages.select("page_id", html_to_text(F.col("html")).alias("text"))

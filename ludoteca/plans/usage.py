@@ -334,3 +334,38 @@ def late_snapshots(snapshots: DataFrame) -> DataFrame:
             .select("account_id", "snapshot_file", "landed_at", "captured_at", "newest_before",
                     (F.unix_seconds("newest_before") - F.unix_seconds("captured_at"))
                     .alias("lag_seconds")))
+
+
+def approx_owners_per_game(snapshots: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct accounts that ever held each game (HyperLogLog++, error ~rsd)."""
+    from ludoteca.operators.sketches import approx_distinct
+    held = snapshots.filter(F.col("appid").isNotNull())
+    return approx_distinct(held, "appid", "account_id", rsd, "est_owners")
+
+
+def approx_daily_players(snapshots: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct accounts with a positive playtime change per UTC day."""
+    from ludoteca.operators.sketches import approx_distinct
+    pos = playtime_deltas(snapshots).filter(F.col("minutes_delta") > 0) \
+        .withColumn("day", utc_date("captured_at"))
+    return approx_distinct(pos, "day", "account_id", rsd, "est_players")
+
+
+def approx_top_owned_games(snapshots: DataFrame, k: int = 20) -> DataFrame:
+    """The `k` games most owned across current libraries, with their owner counts.
+
+    Owner counts are exact here (a combined aggregate is as cheap as a sketch for one
+    counter per game), which is within any stated error.
+    """
+    from ludoteca.operators.sketches import top_k_counts
+    cur = current_library(snapshots).filter(F.col("appid").isNotNull())
+    return top_k_counts(cur, "appid", "account_id", k, "est_owners")
+
+
+def co_owned_games(snapshots: DataFrame, min_owners: int = 20) -> DataFrame:
+    """Pairs of games held together in at least `min_owners` current libraries."""
+    from ludoteca.operators.cooccurrence import pair_counts
+    cur = current_library(snapshots).filter(F.col("appid").isNotNull())
+    pairs = pair_counts(cur, "account_id", "appid", min_owners)
+    return pairs.select(F.col("item_a").alias("appid_a"), F.col("item_b").alias("appid_b"),
+                        F.col("n").alias("owners"))

@@ -1,0 +1,50 @@
+"""Keyed "latest row" tables maintained from streams.
+
+The stored table is a keyed change log: each micro-batch appends, for the keys it
+touches, only rows that beat the stored one on the ordering columns, so a late
+row with an older order never wins. Reading merges the log per key with one
+map-side combined aggregate. Batch output is exactly-once (see `batches`).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from ludoteca.operators.relational import latest_per_key
+from ludoteca.streaming.batches import read_batches, write_batch
+
+
+def read_latest(spark: SparkSession, path: str, schema, keys: Sequence[str],
+                order: Sequence[str], before: int | None = None) -> DataFrame:
+    """The current table: per key, the stored row with the greatest order."""
+    log = read_batches(spark, path, schema, before)
+    return latest_per_key(log, keys, order).select(*[f.name for f in schema.fields])
+
+
+def upsert_latest(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str],
+                  order: Sequence[str]) -> None:
+    """Merge one micro-batch into the keyed table at `path`."""
+    spark = batch.sparkSession
+    cols = batch.columns
+    winners = latest_per_key(batch, keys, order).select(*cols)
+    stored = read_latest(spark, path, batch.schema, keys, order, before=batch_id) \
+        .join(winners.select(*keys), list(keys), "left_semi") \
+        .select(*keys, F.struct(*order).alias("_stored"))
+    newer = (winners.join(stored, list(keys), "left")
+             .filter(F.col("_stored").isNull() | (F.struct(*order) > F.col("_stored")))
+             .select(*cols))
+    write_batch(newer, path, batch_id)
+
+
+def run_latest_stream(stream: DataFrame, path: str, checkpoint: str, keys: Sequence[str],
+                      order: Sequence[str]) -> StreamingQuery:
+    """Start a stream that keeps the latest row per key at `path`; drains what is available."""
+    return (stream.writeStream
+            .foreachBatch(lambda df, bid: upsert_latest(df, bid, path, keys, order))
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start())
