@@ -1,0 +1,18 @@
+"""Every job that has a SQL statement beside its plan must return the same rows."""
+
+import pytest
+
+from ludoteca import jobs
+from ludoteca.plans import reference_sql
+from tests.compare import diff, duckdb_rows, spark_rows
+
+STATEMENTS = reference_sql()
+
+
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
+def test_job_matches_sql(spark, sf001, name):
+    job = getattr(jobs, name)
+    got = spark_rows(job(spark, sf001))
+    want = duckdb_rows(STATEMENTS[name], sf001)
+    problem = diff(got, want)
+    assert problem is None, f"{name}: {problem}"
