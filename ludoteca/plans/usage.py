@@ -161,12 +161,24 @@ def _account_captures(snapshots: DataFrame) -> DataFrame:
     return caps.withColumn("prev_capture", F.lag("captured_at").over(w))
 
 
+def _first_order():
+    """Earliest capture first; a file repeating a game prefers its known, smaller minutes."""
+    pf = F.col("playtime_forever")
+    return F.struct(F.col("captured_at"), pf.isNull(), pf)
+
+
+def _last_order():
+    """Latest capture last; a file repeating a game prefers its known, larger minutes."""
+    pf = F.col("playtime_forever")
+    return F.struct(F.col("captured_at"), pf.isNotNull(), pf)
+
+
 def _first_appearances(snapshots: DataFrame) -> DataFrame:
     """(account_id, appid, first_seen, minutes at first_seen) per game ever held."""
     g = _game_captures(snapshots)
     return (g.groupBy("account_id", "appid")
             .agg(F.min("captured_at").alias("first_seen"),
-                 F.min_by("playtime_forever", "captured_at").alias("minutes")))
+                 F.min_by("playtime_forever", _first_order()).alias("minutes")))
 
 
 def new_acquisitions(snapshots: DataFrame) -> DataFrame:
@@ -186,7 +198,7 @@ def dropped_games(snapshots: DataFrame) -> DataFrame:
         .groupBy("account_id").agg(F.max("captured_at").alias("_latest"))
     last = (g.groupBy("account_id", "appid")
             .agg(F.max("captured_at").alias("last_seen"),
-                 F.max_by("playtime_forever", "captured_at").alias("minutes_at_last_seen")))
+                 F.max_by("playtime_forever", _last_order()).alias("minutes_at_last_seen")))
     return (last.join(latest, "account_id").filter(F.col("last_seen") < F.col("_latest"))
             .select("account_id", "appid", "last_seen", "minutes_at_last_seen"))
 
@@ -202,7 +214,7 @@ def early_engagement(snapshots: DataFrame, days: int = 14) -> DataFrame:
              .filter((F.col("captured_at") >= F.col("first_seen"))
                      & (F.col("captured_at") <= window_end))
              .groupBy("account_id", "appid")
-             .agg(F.max_by("playtime_forever", "captured_at").alias("later")))
+             .agg(F.max_by("playtime_forever", _last_order()).alias("later")))
     j = acq.join(later, ["account_id", "appid"], "left")
     gain = F.col("later") - F.col("start")
     return (j.groupBy("appid")

@@ -1,5 +1,7 @@
 """Every job that has a SQL statement beside its plan must return the same rows."""
 
+import os
+
 import pytest
 
 from ludoteca import jobs
@@ -9,10 +11,12 @@ from tests.compare import diff, duckdb_rows, spark_rows
 STATEMENTS = reference_sql()
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_job_matches_sql(spark, sf001, name):
+def test_job_matches_sql(spark, data_dir, folder, name):
+    root = os.path.join(data_dir, folder)
     job = getattr(jobs, name)
-    got = spark_rows(job(spark, sf001))
-    want = duckdb_rows(STATEMENTS[name], sf001)
+    got = spark_rows(job(spark, root))
+    want = duckdb_rows(STATEMENTS[name], root)
     problem = diff(got, want)
     assert problem is None, f"{name}: {problem}"
