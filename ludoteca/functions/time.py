@@ -7,9 +7,7 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Capture-time stamp in a landed file name: YYYY-MM-DD_HH-MM-SS (UTC).
-CAPTURE_STAMP = r"(\d{4}-\d{2}-\d{2}_\d{2}-\d{2}-\d{2})[^/]*$"
-CAPTURE_FORMAT = "yyyy-MM-dd_HH-mm-ssX"
+# A snapshot file is named <YYYY-MM-DD_HH-MM-SS>.json, the UTC capture time.
 
 
 def _col(c) -> Column:
@@ -17,10 +15,20 @@ def _col(c) -> Column:
 
 
 def capture_time(path) -> Column:
-    """UTC capture time carried in a snapshot file name; NULL when absent or invalid."""
-    stamp = F.regexp_extract(_col(path), CAPTURE_STAMP, 1)
-    return F.when(stamp != "", F.try_to_timestamp(F.concat(stamp, F.lit("Z")),
-                                                  F.lit(CAPTURE_FORMAT)))
+    """UTC capture time carried in a snapshot file name; NULL when the name holds none.
+
+    Built from fixed positions and an ISO cast rather than a regex and a pattern parse:
+    it runs on every usage row, so it must stay cheap.
+    """
+    name = F.substring_index(_col(path), "/", -1)
+
+    def part(start: int, length: int) -> Column:
+        return F.substr(name, F.lit(start), F.lit(length))
+
+    iso = F.concat(part(1, 10), F.lit(" "), part(12, 2), F.lit(":"), part(15, 2), F.lit(":"),
+                   part(18, 2), F.lit("Z"))
+    shaped = (part(11, 1) == "_") & (part(14, 1) == "-") & (part(17, 1) == "-")
+    return F.when(shaped, iso.try_cast("timestamp"))
 
 
 def epoch_to_timestamp(seconds) -> Column:

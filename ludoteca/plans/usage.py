@@ -35,17 +35,33 @@ def snapshot_rows(snapshots: DataFrame) -> DataFrame:
     return with_capture(snapshots.select(*ROW_COLUMNS).distinct())
 
 
+def newest_snapshots(snapshots: DataFrame) -> DataFrame:
+    """(account_id, snapshot_file, captured_at) of each account's newest capture.
+
+    Rows are first collapsed map-side to distinct (account, file) pairs, so the capture
+    time is parsed once per file rather than once per row.
+    """
+    files = snapshots.select("account_id", "snapshot_file").distinct()
+    return (files.withColumn("captured_at", capture_time("snapshot_file"))
+            .groupBy("account_id")
+            .agg(F.max(F.struct("captured_at", "snapshot_file")).alias("_n"))
+            .select("account_id", F.col("_n.snapshot_file").alias("snapshot_file"),
+                    F.col("_n.captured_at").alias("captured_at")))
+
+
 def current_library(snapshots: DataFrame) -> DataFrame:
     """Distinct rows of each account's snapshot with the greatest capture time.
 
-    The per-account pick is a map-side combined aggregate joined back with a
-    semi join, so an account holding a large share of rows never lands in one task.
+    The per-account pick is a small aggregate joined back with a semi join (broadcast
+    when adaptive execution measures it small), so an account holding a large share of
+    rows never lands in one task.
     """
-    s = with_capture(snapshots.select(*ROW_COLUMNS))
-    newest = (s.groupBy("account_id")
-              .agg(F.max(F.struct("captured_at", "snapshot_file")).alias("_n"))
-              .select("account_id", F.col("_n.snapshot_file").alias("snapshot_file")))
-    return s.join(newest, ["account_id", "snapshot_file"], "left_semi").distinct()
+    newest = newest_snapshots(snapshots)
+    cur = (snapshots.select(*ROW_COLUMNS)
+           .join(newest.select("account_id", "snapshot_file"), ["account_id", "snapshot_file"],
+                 "left_semi")
+           .distinct())
+    return cur.withColumn("captured_at", capture_time("snapshot_file"))
 
 
 def _game_captures(snapshots: DataFrame) -> DataFrame:
