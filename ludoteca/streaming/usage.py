@@ -13,7 +13,8 @@ from ludoteca.streaming.batches import read_batches, write_batch
 from ludoteca.streaming.keyed import read_latest, run_latest_stream
 
 LATEST_USAGE_KEYS = ("account_id", "appid")
-LATEST_USAGE_ORDER = ("captured_at",)
+# Newest capture wins; within one capture (a file repeating a game) larger known values win.
+LATEST_USAGE_ORDER = ("captured_at", "playtime_forever", "rtime_last_played", "playtime_2weeks")
 LATEST_USAGE_SCHEMA = T.StructType([
     T.StructField("account_id", T.LongType()), T.StructField("appid", T.LongType()),
     T.StructField("captured_at", T.TimestampType()),
