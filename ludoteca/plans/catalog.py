@@ -120,6 +120,9 @@ def hardware_requirements(docs: DataFrame, stop: str = "item") -> DataFrame:
                       for label in HARDWARE_LABELS])
 
 
+# Failed versions are counted in this many hashed groups, so none holds them all.
+FAILURE_BUCKETS = 1024
+
 SILVER_DETAILS_COLUMNS = ("steam_appid", "name", "type", "header_image", "is_free", "publishers",
                           "required_age", "website", "short_description", "OS", "Processor",
                           "Memory", "Graphics", "Storage", "id_genres", "description_genres",
@@ -131,15 +134,37 @@ def silver_details(docs: DataFrame) -> DataFrame:
     """Typed catalog rows: one per genre x category pair of each game's current document.
 
     Empty or NULL tag lists act as one NULL entry. Each success-false version adds one
-    all-NULL row. Bronze is scanned once: both parts come from the same projection.
+    all-NULL row. The documents are scanned once: a single aggregate keyed by the
+    returned id picks each current document, and counts failed versions in hashed
+    groups that then expand to that many all-NULL rows.
     """
     fields = ["name", "type", "header_image", "is_free", "publishers", "required_age",
               "website", "short_description", "genres", "categories", "supported_languages",
               "pc_requirements", "price_overview"]
-    cur = current_documents(docs, fields)
-    t = _requirement_texts(cur)
+    sid = F.col("data.steam_appid")
+    failure_bucket = F.pmod(F.xxhash64("source_file", "fetched_at", "requested_appid"),
+                            F.lit(FAILURE_BUCKETS))
+    key = (F.when(F.col("success") & sid.isNotNull(), F.struct(F.lit(True).alias("doc"),
+                                                               sid.alias("id")))
+           .when(~F.col("success"), F.struct(F.lit(False).alias("doc"), failure_bucket.alias("id"))))
+    payload = F.struct(*[F.col("data." + f).alias(f) for f in fields])
+    agg = (docs.select(key.alias("_key"), "success", "fetched_at", "requested_appid",
+                       payload.alias("data"))
+           .filter(F.col("_key").isNotNull())
+           .groupBy("_key")
+           .agg(F.max_by("data", F.struct("fetched_at", "requested_appid")).alias("data"),
+                F.count("*").alias("_n")))
+    copies = F.when(F.col("_key.doc"), F.array(F.lit(True))) \
+        .otherwise(F.array_repeat(F.lit(False), F.col("_n").cast("int")))
+    rows = agg.select(F.when(F.col("_key.doc"), F.col("_key.id")).alias("steam_appid"), "data",
+                      F.explode(copies).alias("_doc"))
+    t = _requirement_texts(rows.withColumn("data", F.when(F.col("_doc"), F.col("data"))))
     d = F.col("data")
     price = d["price_overview"]
+
+    def doc(c: Column) -> Column:
+        return F.when(d.isNotNull(), c)
+
     base = t.select(
         F.col("steam_appid").cast("int").alias("steam_appid"),
         d["name"].alias("name"), d["type"].alias("type"),
@@ -151,19 +176,16 @@ def silver_details(docs: DataFrame) -> DataFrame:
         F.explode_outer(d["genres"]).alias("_g"),
         d["categories"].alias("_cats"),
         parse_languages(d["supported_languages"]).alias("languages"),
-        F.coalesce(price["currency"], F.lit(NO_CURRENCY)).alias("Currency"),
-        F.when(price.isNull(), F.lit(0.0))
-        .otherwise(parse_money(price["final_formatted"])).alias("Price"))
-    rows = base.select("*", F.explode_outer("_cats").alias("_c")).select(
+        doc(F.coalesce(price["currency"], F.lit(NO_CURRENCY))).alias("Currency"),
+        doc(F.when(price.isNull(), F.lit(0.0)).otherwise(parse_money(price["final_formatted"])))
+        .alias("Price"))
+    return base.select("*", F.explode_outer("_cats").alias("_c")).select(
         *SILVER_DETAILS_COLUMNS[:14],
         int_or_null(F.col("_g.id")).alias("id_genres"),
         F.trim(F.col("_g.description")).alias("description_genres"),
         int_or_null(F.col("_c.id")).alias("id_categories"),
         F.trim(F.col("_c.description")).alias("description_categories"),
         "languages", "Currency", "Price")
-    failed = docs.filter(~F.col("success")).select(
-        *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in SILVER_DETAILS_COLUMNS])
-    return rows.unionByName(failed)
 
 
 def language_coverage(docs: DataFrame) -> DataFrame:
