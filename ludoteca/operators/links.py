@@ -33,9 +33,12 @@ def follow_links(links: DataFrame, src: str = "src", dst: str = "dst") -> DataFr
     `links` must hold at most one link per source id.
     """
     edges = links.select(F.col(src).alias("_from"), F.col(dst).alias("_to"))
-    walk = edges.select(F.col("_from").alias("appid"), F.col("_to").alias("cur"),
-                        F.lit(1).alias("hops"), F.array("_from", "_to").alias("path"))
-    finished = None
+    start = edges.select(F.col("_from").alias("appid"), F.col("_to").alias("cur"),
+                         F.lit(1).alias("hops"), F.array("_from", "_to").alias("path"))
+    finished = start.filter(F.col("appid") == F.col("cur")).select(
+        "appid", F.lit(None).cast(edges.schema["_to"].dataType).alias("terminal_appid"),
+        F.col("hops").cast("int"))
+    walk = start.filter(F.col("appid") != F.col("cur"))
     rounds = 0
     while True:
         step = walk.join(edges, walk["cur"] == edges["_from"], "left")
@@ -45,7 +48,7 @@ def follow_links(links: DataFrame, src: str = "src", dst: str = "dst") -> DataFr
             .select("appid", F.lit(None).cast(edges.schema["_to"].dataType)
                     .alias("terminal_appid"), (F.col("hops") + 1).cast("int").alias("hops"))
         done = ends.unionByName(loops)
-        finished = done if finished is None else finished.unionByName(done)
+        finished = finished.unionByName(done)
         walk = step.filter(F.col("_to").isNotNull() & ~F.array_contains("path", F.col("_to"))) \
             .select("appid", F.col("_to").alias("cur"), (F.col("hops") + 1).alias("hops"),
                     F.concat("path", F.array("_to")).alias("path"))
