@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -31,9 +31,15 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def rows_at_max(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """All rows whose `order_col` equals the per-key maximum; ties kept, NULL never kept."""
-    top = df.groupBy(*keys).agg(F.max(order_col).alias(order_col))
-    return df.join(top, [*keys, order_col], "left_semi")
+    """All rows whose `order_col` equals the per-key maximum; ties kept, NULL never kept.
+
+    One pass with a window over the key, so the input is computed once. Meant for keys
+    whose groups are small by nature (one game of one account); for keys that may hold
+    a large share of all rows use an aggregate joined back instead.
+    """
+    w = Window.partitionBy(*keys)
+    return (df.withColumn("_max", F.max(order_col).over(w))
+            .filter(F.col(order_col) == F.col("_max")).drop("_max"))
 
 
 def new_rows(incoming: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
