@@ -144,7 +144,7 @@ def brl_prices(docs: DataFrame, quotes: DataFrame, day=DEFAULT_RATE_DAY) -> Data
     j = cur.select(F.col("steam_appid").alias("appid"), F.col("data.is_free").alias("is_free"),
                    p["currency"].alias("currency"), p["final"].alias("final")) \
         .join(F.broadcast(rates), "currency", "left")
-    rate = F.coalesce(F.col("rate"), F.lit(FALLBACK_RATE)).cast("decimal(20,8)")
+    rate = F.coalesce(F.col("rate"), F.lit(FALLBACK_RATE)).cast("decimal(24,12)")
     price = F.col("final").cast("decimal(20,0)") * rate / 100
     return j.select("appid", "is_free", F.when(F.col("final").isNotNull(), price)
                     .alias("price_brl"))
@@ -152,14 +152,17 @@ def brl_prices(docs: DataFrame, quotes: DataFrame, day=DEFAULT_RATE_DAY) -> Data
 
 def library_value(snapshots: DataFrame, docs: DataFrame, quotes: DataFrame,
                   day=DEFAULT_RATE_DAY) -> DataFrame:
-    """Per account: games, priced and free games, and the library's value in BRL."""
+    """Per account: games, priced and free games, and the library's value in BRL.
+
+    Holdings are distinct (account, game) pairs and prices have one row per game, so the
+    per-account counts are plain counts.
+    """
     rows = _owned(snapshots).select("account_id", "appid").distinct() \
         .join(brl_prices(docs, quotes, day), "appid", "left")
     return (rows.groupBy("account_id")
-            .agg(F.countDistinct("appid").alias("games"),
-                 F.countDistinct(F.when(F.col("price_brl").isNotNull(), F.col("appid")))
-                 .alias("priced_games"),
-                 F.countDistinct(F.when(F.col("is_free"), F.col("appid"))).alias("free_games"),
+            .agg(F.count("*").alias("games"),
+                 F.count_if(F.col("price_brl").isNotNull()).alias("priced_games"),
+                 F.count_if(F.col("is_free")).alias("free_games"),
                  F.sum("price_brl").alias("_v"))
             .withColumn("value_brl",
                         F.coalesce(F.round("_v", 2).cast("double"), F.lit(0.0))).drop("_v"))

@@ -107,12 +107,14 @@ def daily_game_hours(deltas: DataFrame) -> DataFrame:
 def account_backlog(snapshots: DataFrame) -> DataFrame:
     """Per account: games owned now, never played, played, and the backlog share."""
     cur = current_library(snapshots)
-    pf = F.col("playtime_forever")
-    out = (cur.groupBy("account_id")
-           .agg(F.max("captured_at").alias("captured_at"),
-                F.countDistinct("appid").alias("owned"),
-                F.countDistinct(F.when(pf == 0, F.col("appid"))).alias("never_played"),
-                F.countDistinct(F.when(pf > 0, F.col("appid"))).alias("played")))
+    games = (_per_holding(cur, "captured_at").groupBy("account_id")
+             .agg(F.count("*").alias("owned"),
+                  F.count_if(F.col("_unplayed")).alias("never_played"),
+                  F.count_if(F.col("_played")).alias("played")))
+    accounts = cur.groupBy("account_id").agg(F.max("captured_at").alias("captured_at"))
+    out = accounts.join(games, "account_id", "left").select(
+        "account_id", "captured_at", *[F.coalesce(c, F.lit(0)).alias(c)
+                                       for c in ("owned", "never_played", "played")])
     return out.withColumn("backlog_pct", percent("never_played", "owned"))
 
 
@@ -127,13 +129,23 @@ def platform_hours(snapshots: DataFrame) -> DataFrame:
                         for p in ("windows", "mac", "linux", "deck")])
 
 
+def _per_holding(cur: DataFrame, *extra) -> DataFrame:
+    """One row per (account, game) held, with its minutes summed and whether it was played.
+
+    Later per-game counts are then plain counts of these rows: two combined aggregates
+    instead of several distinct aggregates, which Spark would evaluate by copying rows.
+    """
+    pf = F.col("playtime_forever")
+    return (cur.filter(F.col("appid").isNotNull()).groupBy("account_id", "appid", *extra)
+            .agg(F.max(pf > 0).alias("_played"), F.max(pf == 0).alias("_unplayed"),
+                 F.sum(F.coalesce(pf, F.lit(0))).alias("_minutes")))
+
+
 def game_totals(cur: DataFrame) -> DataFrame:
     """Per game of the current libraries: owners, players and total hours."""
-    pf = F.col("playtime_forever")
-    return (cur.filter(F.col("appid").isNotNull()).groupBy("appid")
-            .agg(F.countDistinct("account_id").alias("owners"),
-                 F.countDistinct(F.when(pf > 0, F.col("account_id"))).alias("players"),
-                 F.sum(F.coalesce(pf, F.lit(0))).alias("_minutes"))
+    return (_per_holding(cur).groupBy("appid")
+            .agg(F.count("*").alias("owners"), F.count_if(F.col("_played")).alias("players"),
+                 F.sum("_minutes").alias("_minutes"))
             .withColumn("total_hours", hours_from_minutes("_minutes")).drop("_minutes"))
 
 
@@ -299,14 +311,12 @@ def account_top_game(snapshots: DataFrame) -> DataFrame:
 
 def country_game_hours(snapshots: DataFrame, accounts: DataFrame) -> DataFrame:
     """Owners, players and hours per (country, game) over the current libraries."""
-    cur = current_library(snapshots).filter(F.col("appid").isNotNull())
+    held = _per_holding(current_library(snapshots))
     countries = accounts.select("account_id",
                                 F.upper(F.trim("country_code")).alias("country"))
-    pf = F.col("playtime_forever")
-    return (cur.join(countries, "account_id", "left").groupBy("country", "appid")
-            .agg(F.countDistinct("account_id").alias("owners"),
-                 F.countDistinct(F.when(pf > 0, F.col("account_id"))).alias("players"),
-                 F.sum(F.coalesce(pf, F.lit(0))).alias("_m"))
+    return (held.join(countries, "account_id", "left").groupBy("country", "appid")
+            .agg(F.count("*").alias("owners"), F.count_if(F.col("_played")).alias("players"),
+                 F.sum("_minutes").alias("_m"))
             .withColumn("hours", hours_from_minutes("_m")).drop("_m"))
 
 

@@ -62,3 +62,37 @@ CATALOG_DATA = T.StructType([
         T.StructField("initial_formatted", T.StringType()),
         T.StructField("final_formatted", T.StringType())])),
 ])
+
+# Stored raw tables, read with these declared schemas (no footer inference at read time).
+APP_DOCUMENT_DATA = T.StructType(
+    [f for f in CATALOG_DATA.fields if f.name != "price_overview"]
+    + [T.StructField("demos", T.ArrayType(T.StructType([
+        T.StructField("appid", T.LongType()), T.StructField("description", T.StringType())]))),
+       CATALOG_DATA["price_overview"]])
+
+TABLE_SCHEMAS = {
+    "accounts": T.StructType([
+        T.StructField("account_id", T.LongType()), T.StructField("persona_name", T.StringType()),
+        T.StructField("country_code", T.StringType()), T.StructField("visibility", T.StringType()),
+        T.StructField("created_at", T.TimestampType())]),
+    "library_snapshots": LANDED_USAGE,
+    "app_documents": T.StructType([
+        T.StructField("source_file", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("requested_appid", T.LongType()), T.StructField("success", T.BooleanType()),
+        T.StructField("data", APP_DOCUMENT_DATA)]),
+    "store_replies": T.StructType([
+        T.StructField("request_id", T.LongType()), T.StructField("appid", T.LongType()),
+        T.StructField("requested_at", T.TimestampType()), T.StructField("status", T.IntegerType()),
+        T.StructField("body", T.StringType())]),
+    "rate_quotes": T.StructType([
+        T.StructField("quote_id", T.LongType()), T.StructField("currency", T.StringType()),
+        T.StructField("quoted_at", T.TimestampType()), T.StructField("status", T.IntegerType()),
+        T.StructField("bid", T.StringType())]),
+    "landing_files": T.StructType([
+        T.StructField("path", T.StringType()), T.StructField("modified_at", T.TimestampType()),
+        T.StructField("size_bytes", T.LongType())]),
+    "pages": T.StructType([
+        T.StructField("page_id", T.LongType()), T.StructField("url", T.StringType()),
+        T.StructField("html", T.StringType())]),
+}
