@@ -27,17 +27,22 @@ def read_latest(spark: SparkSession, path: str, schema, keys: Sequence[str],
 
 def upsert_latest(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str],
                   order: Sequence[str]) -> None:
-    """Merge one micro-batch into the keyed table at `path`."""
+    """Merge one micro-batch into the keyed table at `path`.
+
+    Only the stored rows of keys present in the batch are read back (a semi join before
+    the per-key aggregate), and only rows that beat them are appended.
+    """
     spark = batch.sparkSession
     cols = batch.columns
-    winners = latest_per_key(batch, keys, order).select(*cols)
-    stored = read_latest(spark, path, batch.schema, keys, order, before=batch_id) \
-        .join(winners.select(*keys), list(keys), "left_semi") \
-        .select(*keys, F.struct(*order).alias("_stored"))
+    winners = latest_per_key(batch, keys, order).select(*cols).persist()
+    log = read_batches(spark, path, batch.schema, before=batch_id) \
+        .join(winners.select(*keys), list(keys), "left_semi")
+    stored = latest_per_key(log, keys, order).select(*keys, F.struct(*order).alias("_stored"))
     newer = (winners.join(stored, list(keys), "left")
              .filter(F.col("_stored").isNull() | (F.struct(*order) > F.col("_stored")))
              .select(*cols))
     write_batch(newer, path, batch_id)
+    winners.unpersist()
 
 
 def run_latest_stream(stream: DataFrame, path: str, checkpoint: str, keys: Sequence[str],

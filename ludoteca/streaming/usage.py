@@ -47,6 +47,7 @@ _SEEN_SCHEMA = T.StructType([T.StructField("snapshot_file", T.StringType())])
 def pass_first_deliveries(batch: DataFrame, batch_id: int, sink: str, seen: str) -> None:
     """Pass the rows of each file's first delivery once; later deliveries pass nothing."""
     spark = batch.sparkSession
+    batch = batch.persist()
     known = read_batches(spark, seen, _SEEN_SCHEMA, before=batch_id)
     firsts = (batch.groupBy("snapshot_file").agg(F.min("landed_at").alias("first_landed_at"))
               .join(known, "snapshot_file", "left_anti"))
@@ -55,6 +56,7 @@ def pass_first_deliveries(batch: DataFrame, batch_id: int, sink: str, seen: str)
             .select(*DEDUP_COLUMNS).distinct())
     write_batch(rows, sink, batch_id)
     write_batch(firsts.select("snapshot_file"), seen, batch_id)
+    batch.unpersist()
 
 
 def start_snapshot_dedup(stream: DataFrame, sink: str, seen: str,
