@@ -184,6 +184,16 @@ def genre_hours_total(spark, root) -> DataFrame:
                                _t(spark, root, "app_documents"))
 
 
+def category_hours_total(spark, root) -> DataFrame:
+    return P.category_hours_total(_t(spark, root, "library_snapshots"),
+                                  _t(spark, root, "app_documents"))
+
+
+def language_hours(spark, root) -> DataFrame:
+    return P.language_hours(_t(spark, root, "library_snapshots"),
+                            _t(spark, root, "app_documents"))
+
+
 def approx_hours_quantiles_by_genre(spark, root) -> DataFrame:
     return P.approx_hours_quantiles_by_genre(_t(spark, root, "library_snapshots"),
                                              _t(spark, root, "app_documents"))

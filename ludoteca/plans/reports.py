@@ -82,12 +82,17 @@ def memory_requirement_hours(snapshots: DataFrame, docs: DataFrame) -> DataFrame
     return _per_group(rows, "memory_gb")
 
 
-def _genre_labels(docs: DataFrame) -> DataFrame:
-    cur = current_documents(docs, ["genres"])
-    labels = F.array_distinct(F.filter(F.transform(F.col("data.genres"),
+def _tag_labels(docs: DataFrame, field: str, name: str) -> DataFrame:
+    """(appid, label): distinct trimmed descriptions of a tag list of each current document."""
+    cur = current_documents(docs, [field])
+    labels = F.array_distinct(F.filter(F.transform(F.col("data." + field),
                                                    lambda t: F.trim(t["description"])),
                                        lambda x: x.isNotNull()))
-    return cur.select(F.col("steam_appid").alias("appid"), F.explode(labels).alias("genre"))
+    return cur.select(F.col("steam_appid").alias("appid"), F.explode(labels).alias(name))
+
+
+def _genre_labels(docs: DataFrame) -> DataFrame:
+    return _tag_labels(docs, "genres", "genre")
 
 
 def genre_hours_total(snapshots: DataFrame, docs: DataFrame) -> DataFrame:
@@ -96,6 +101,24 @@ def genre_hours_total(snapshots: DataFrame, docs: DataFrame) -> DataFrame:
     return _per_group(rows, "genre")
 
 
+def category_hours_total(snapshots: DataFrame, docs: DataFrame) -> DataFrame:
+    """Per category label (features such as co-op or controller support): owned games,
+    owners and hours over all current libraries, each game once per label."""
+    rows = _owned(snapshots).join(_tag_labels(docs, "categories", "category"), "appid")
+    return _per_group(rows, "category")
+
+
+def language_hours(snapshots: DataFrame, docs: DataFrame) -> DataFrame:
+    """Per supported language: owned games offering it, their owners and hours."""
+    from ludoteca.functions.catalog import language_items
+    cur = current_documents(docs, ["supported_languages"])
+    langs = cur.select(F.col("steam_appid").alias("appid"), F.explode(F.array_distinct(
+        F.transform(language_items(F.col("data.supported_languages")),
+                    lambda i: i["language"]))).alias("language"))
+    rows = _owned(snapshots).join(langs, "appid")
+    return _per_group(rows, "language")
+
+
 def approx_hours_quantiles_by_genre(snapshots: DataFrame, docs: DataFrame,
                                     accuracy: int = 10000) -> DataFrame:
     """Approximate p50, p90 and p99 of per-account hours per genre; n is exact.
