@@ -78,7 +78,7 @@ def parts_of(html: str | None) -> tuple[str | None, list[str] | None]:
 
 @F.pandas_udf(T.StringType())
 def html_to_text(html: pd.Series) -> pd.Series:
-    """Text nodes joined by one space, references decoded, line breaks as spaces, trimmed."""
+    """Text nodes joined by one space, entities decoded, line breaks as spaces, trimmed."""
     return html.map(text_of, na_action="ignore").astype(object).where(html.notna(), None)
 
 

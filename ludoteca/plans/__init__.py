@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     """Every `<name>.sql` statement next to the plans, by name."""
     here = resources.files(__name__)
     return {p.name[:-4]: p.read_text(encoding="utf-8")

@@ -5,10 +5,10 @@ import os
 import pytest
 
 from ludoteca import jobs
-from ludoteca.plans import reference_sql
+from ludoteca.plans import sql_statements
 from tests.compare import diff, duckdb_rows, spark_rows
 
-STATEMENTS = reference_sql()
+STATEMENTS = sql_statements()
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
