@@ -237,8 +237,12 @@ def gold_bigtable(spark, root) -> DataFrame:
     return G.gold_bigtable(silver_playtime(spark, root), silver_details(spark, root))
 
 
+def _owned_pairs(spark, root) -> DataFrame:
+    return B.owned_pairs(_t(spark, root, "library_snapshots"))
+
+
 def gold_dim(spark, root) -> DataFrame:
-    return G.gold_dim(gold_bigtable(spark, root))
+    return G.gold_dim_from_parts(_owned_pairs(spark, root), silver_details(spark, root))
 
 
 def gold_playtime(spark, root, as_of: dt.date = G.DEFAULT_AS_OF) -> DataFrame:
@@ -246,15 +250,21 @@ def gold_playtime(spark, root, as_of: dt.date = G.DEFAULT_AS_OF) -> DataFrame:
 
 
 def gold_genres(spark, root) -> DataFrame:
-    return G.gold_genres(gold_bigtable(spark, root), gold_playtime(spark, root))
+    return G.tag_rollup_from_parts(_owned_pairs(spark, root), silver_details(spark, root),
+                                   gold_playtime(spark, root), "id_genres",
+                                   "description_genres", "genres")
 
 
 def gold_categories(spark, root) -> DataFrame:
-    return G.gold_categories(gold_bigtable(spark, root), gold_playtime(spark, root))
+    return G.tag_rollup_from_parts(_owned_pairs(spark, root), silver_details(spark, root),
+                                   gold_playtime(spark, root), "id_categories",
+                                   "description_categories", "categories")
 
 
 def gold_prices(spark, root, rate_day: dt.date = R.DEFAULT_RATE_DAY) -> DataFrame:
-    return G.gold_prices(gold_bigtable(spark, root), fetch_rates(spark, root, rate_day))
+    return G.gold_prices_from_parts(_owned_pairs(spark, root), silver_details(spark, root),
+                                    fetch_rates(spark, root, rate_day))
+
 
 
 # --- replies, landing zone, sketches --------------------------------------------------------

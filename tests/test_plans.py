@@ -67,3 +67,32 @@ def test_every_table_job_runs_on_odd_rows(spark, data_dir):
              "gold_dim", "memory_requirement_hours", "co_owned_games"]
     for name in names:
         getattr(jobs, name)(spark, odd).write.format("noop").mode("overwrite").save()
+
+
+def test_marts_from_parts_equal_marts_from_wide_table(spark, data_dir):
+    from ludoteca.plans import gold as G
+    for folder in ("sf0.01", "odd"):
+        root = os.path.join(data_dir, folder)
+        usage, details = jobs.silver_playtime(spark, root), jobs.silver_details(spark, root)
+        big, pt = G.gold_bigtable(usage, details), jobs.gold_playtime(spark, root)
+        rates = jobs.fetch_rates(spark, root)
+
+        def same(a, b):
+            assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
+
+        same(G.gold_dim(big), G.gold_dim_from_parts(usage, details))
+        same(G.gold_genres(big, pt), G.tag_rollup_from_parts(
+            usage, details, pt, "id_genres", "description_genres", "genres"))
+        same(G.gold_categories(big, pt), G.tag_rollup_from_parts(
+            usage, details, pt, "id_categories", "description_categories", "categories"))
+        same(G.gold_prices(big, rates), G.gold_prices_from_parts(usage, details, rates))
+
+
+def test_owned_pairs_equal_pairs_of_silver_usage(spark, data_dir):
+    from ludoteca.plans.bronze import owned_pairs
+    from ludoteca.sources.tables import read_table
+    for folder in ("sf0.01", "odd"):
+        root = os.path.join(data_dir, folder)
+        silver = jobs.silver_playtime(spark, root).select("account_id", "appid").distinct()
+        pairs = owned_pairs(read_table(spark, root, "library_snapshots"))
+        assert sorted(map(str, silver.collect())) == sorted(map(str, pairs.collect()))
