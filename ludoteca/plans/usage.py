@@ -252,14 +252,19 @@ def early_engagement(snapshots: DataFrame, days: int = 14) -> DataFrame:
 
 
 def account_activity_summary(snapshots: DataFrame) -> DataFrame:
-    """Per account: captures, first and last capture, games now, hours gained, active days."""
-    s = with_capture(snapshots.select("account_id", "snapshot_file", "appid"))
-    caps = (s.groupBy("account_id")
+    """Per account: captures, first and last capture, games now, hours gained, active days.
+
+    Capture times are parsed per distinct file; the newest file's games come from the
+    same semi join as the current library.
+    """
+    files = with_capture(snapshots.select("account_id", "snapshot_file").distinct())
+    caps = (files.groupBy("account_id")
             .agg(F.countDistinct("captured_at").alias("captures"),
                  F.min("captured_at").alias("first_capture"),
                  F.max("captured_at").alias("last_capture")))
-    now = (s.join(caps.select("account_id", F.col("last_capture").alias("captured_at")),
-                  ["account_id", "captured_at"], "left_semi")
+    newest = newest_snapshots(snapshots).select("account_id", "snapshot_file")
+    now = (snapshots.select("account_id", "snapshot_file", "appid")
+           .join(newest, ["account_id", "snapshot_file"], "left_semi")
            .groupBy("account_id").agg(F.countDistinct("appid").alias("games_now")))
     pos = playtime_deltas(snapshots).filter(F.col("minutes_delta") > 0)
     gains = (pos.groupBy("account_id")
@@ -322,16 +327,15 @@ def country_game_hours(snapshots: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def snapshot_quality_report(snapshots: DataFrame) -> DataFrame:
     """One validation row per delivery: rows, missing fields, repeated games and landing delay."""
-    s = with_capture(snapshots)
-    out = (s.groupBy("snapshot_file", "landed_at")
+    out = (snapshots.groupBy("snapshot_file", "landed_at")
            .agg(F.first("account_id", ignorenulls=True).alias("account_id"),
-                F.first("captured_at").alias("captured_at"),
                 F.count("*").alias("rows"),
                 F.countDistinct("appid").alias("distinct_games"),
                 _nulls("appid").alias("null_appid"),
                 _nulls("playtime_forever").alias("null_playtime"),
                 _nulls("rtime_last_played").alias("null_last_played"),
-                F.max(F.col("playtime_deck_forever").isNotNull()).alias("has_deck")))
+                F.max(F.col("playtime_deck_forever").isNotNull()).alias("has_deck"))
+           .withColumn("captured_at", capture_time("snapshot_file")))
     delay = F.unix_seconds("landed_at") - F.unix_seconds("captured_at")
     ok = ((F.col("null_appid") == 0) & (F.col("null_playtime") == 0)
           & (F.col("null_last_played") == 0) & (F.col("rows") == F.col("distinct_games")))
