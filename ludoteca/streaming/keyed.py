@@ -4,29 +4,83 @@ The stored table is a keyed change log: each micro-batch appends, for the keys i
 touches, only rows that beat the stored one on the ordering columns, so a late
 row with an older order never wins. Reading merges the log per key with one
 map-side combined aggregate. Batch output is exactly-once (see `batches`).
+
+Every `compact_every` batches the merged state is written once more as a snapshot
+under `<path>/_snapshots/at=<id>` (hidden from the log reader) and a pointer to it is
+stored; reads then start from the newest snapshot and only the batches after it, so
+the work per micro-batch does not grow with the table's history. A missing or
+half-written pointer only makes a read fall back to the whole log.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ludoteca.operators.relational import latest_per_key
-from ludoteca.streaming.batches import read_batches, write_batch
+from ludoteca.streaming.batches import BATCH_COLUMN, read_batches, write_batch
+
+COMPACT_EVERY = 50
+
+
+def _snapshot_root(path: str) -> str:
+    return f"{path.rstrip('/')}/_snapshots"
+
+
+def _current_snapshot(spark: SparkSession, path: str) -> int | None:
+    try:
+        rows = spark.read.schema("at long").json(f"{_snapshot_root(path)}/_current").collect()
+    except AnalysisException:
+        return None
+    return max((r.at for r in rows if r.at is not None), default=None)
+
+
+def _log(spark: SparkSession, path: str, schema, before: int | None) -> DataFrame:
+    """Stored rows needed to know the latest row per key as of batch `before`."""
+    snap = _current_snapshot(spark, path)
+    if snap is None or (before is not None and snap >= before):
+        return read_batches(spark, path, schema, before)
+    state = spark.read.schema(schema).parquet(f"{_snapshot_root(path)}/at={snap}")
+    later = _batches_after(spark, path, schema, snap, before)
+    return state.unionByName(later)
+
+
+def _batches_after(spark: SparkSession, path: str, schema, after: int,
+                   before: int | None) -> DataFrame:
+    from pyspark.sql import types as T
+    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
+    try:
+        df = spark.read.schema(full).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    cond = F.col(BATCH_COLUMN) > after
+    if before is not None:
+        cond = cond & (F.col(BATCH_COLUMN) < before)
+    return df.filter(cond).select(*[f.name for f in schema.fields])
 
 
 def read_latest(spark: SparkSession, path: str, schema, keys: Sequence[str],
                 order: Sequence[str], before: int | None = None) -> DataFrame:
     """The current table: per key, the stored row with the greatest order."""
-    log = read_batches(spark, path, schema, before)
+    log = _log(spark, path, schema, before)
     return latest_per_key(log, keys, order).select(*[f.name for f in schema.fields])
 
 
+def compact(spark: SparkSession, path: str, schema, keys: Sequence[str],
+            order: Sequence[str], batch_id: int) -> None:
+    """Write the state as of `batch_id` as a snapshot and point reads at it."""
+    state = read_latest(spark, path, schema, keys, order, before=batch_id + 1)
+    state.write.mode("overwrite").parquet(f"{_snapshot_root(path)}/at={int(batch_id)}")
+    spark.createDataFrame([(int(batch_id),)], "at long").coalesce(1) \
+        .write.mode("overwrite").json(f"{_snapshot_root(path)}/_current")
+
+
 def upsert_latest(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str],
-                  order: Sequence[str]) -> None:
+                  order: Sequence[str], compact_every: int = COMPACT_EVERY) -> None:
     """Merge one micro-batch into the keyed table at `path`.
 
     Only the stored rows of keys present in the batch are read back (a semi join before
@@ -35,7 +89,7 @@ def upsert_latest(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str
     spark = batch.sparkSession
     cols = batch.columns
     winners = latest_per_key(batch, keys, order).select(*cols).persist()
-    log = read_batches(spark, path, batch.schema, before=batch_id) \
+    log = _log(spark, path, batch.schema, before=batch_id) \
         .join(winners.select(*keys), list(keys), "left_semi")
     stored = latest_per_key(log, keys, order).select(*keys, F.struct(*order).alias("_stored"))
     newer = (winners.join(stored, list(keys), "left")
@@ -43,13 +97,17 @@ def upsert_latest(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str
              .select(*cols))
     write_batch(newer, path, batch_id)
     winners.unpersist()
+    if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+        compact(spark, path, batch.schema, keys, order, batch_id)
 
 
 def run_latest_stream(stream: DataFrame, path: str, checkpoint: str, keys: Sequence[str],
-                      order: Sequence[str]) -> StreamingQuery:
+                      order: Sequence[str], compact_every: int = COMPACT_EVERY
+                      ) -> StreamingQuery:
     """Start a stream that keeps the latest row per key at `path`; drains what is available."""
     return (stream.writeStream
-            .foreachBatch(lambda df, bid: upsert_latest(df, bid, path, keys, order))
+            .foreachBatch(lambda df, bid: upsert_latest(df, bid, path, keys, order,
+                                                        compact_every))
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start())

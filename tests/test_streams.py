@@ -162,3 +162,17 @@ def test_usage_ingest_matches_batch_rule_and_resumes(spark):
                       .collect()))
     assert got == want and first < len(got)
     assert spark.table("bronze_test.playtime").count() == len(got)
+
+
+def test_compacted_keyed_table_reads_the_same(spark):
+    work = tempfile.mkdtemp(prefix="compact-")
+    rows = SU.latest_usage_rows(spark.createDataFrame(ROWS, LANDED_USAGE)).collect()
+    schema = SU.latest_usage_rows(spark.createDataFrame(ROWS, LANDED_USAGE)).schema
+    for i, r in enumerate(rows):  # one row per batch, compacting every second batch
+        upsert_latest(spark.createDataFrame([r], schema), i, f"{work}/t",
+                      SU.LATEST_USAGE_KEYS, SU.LATEST_USAGE_ORDER, compact_every=2)
+    got = sorted(tuple(r) for r in read_latest(spark, f"{work}/t", SU.LATEST_USAGE_SCHEMA,
+                                               SU.LATEST_USAGE_KEYS,
+                                               SU.LATEST_USAGE_ORDER).collect())
+    assert got == batch_latest(spark)
+    assert os.path.isdir(f"{work}/t/_snapshots/at=6")
