@@ -194,6 +194,11 @@ def language_hours(spark, root) -> DataFrame:
                             _t(spark, root, "app_documents"))
 
 
+def monthly_genre_hours(spark, root) -> DataFrame:
+    return P.monthly_genre_hours(_t(spark, root, "library_snapshots"),
+                                 _t(spark, root, "app_documents"))
+
+
 def approx_hours_quantiles_by_genre(spark, root) -> DataFrame:
     return P.approx_hours_quantiles_by_genre(_t(spark, root, "library_snapshots"),
                                              _t(spark, root, "app_documents"))

@@ -206,3 +206,23 @@ def price_per_hour(snapshots: DataFrame, docs: DataFrame, quotes: DataFrame,
                     F.round(F.try_divide(F.col("price_brl").cast("decimal(38,10)"),
                                          avg.cast("decimal(38,10)")), 2)
                     .cast("double").alias("brl_per_hour"))
+
+
+def monthly_genre_hours(snapshots: DataFrame, docs: DataFrame) -> DataFrame:
+    """Per UTC month and genre label: hours gained, players and games, from positive changes.
+
+    Gains are the positive minute changes between consecutive captures, each counted in
+    the month of the capture that saw it, under every label of the game's current document.
+    """
+    from ludoteca.functions.time import utc_date
+    from ludoteca.plans.usage import playtime_deltas
+    gains = (playtime_deltas(snapshots).filter(F.col("minutes_delta") > 0)
+             .select("account_id", "appid", "minutes_delta",
+                     F.trunc(utc_date("captured_at"), "month").alias("month")))
+    rows = gains.join(_genre_labels(docs), "appid")
+    return (rows.groupBy("month", "genre")
+            .agg(F.sum("minutes_delta").alias("_m"),
+                 F.countDistinct("account_id").alias("players"),
+                 F.countDistinct("appid").alias("games"))
+            .select("month", "genre", hours_from_minutes("_m").alias("hours_gained"),
+                    "players", "games"))
