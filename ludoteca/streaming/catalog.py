@@ -35,10 +35,11 @@ def catalog_rows(stream: DataFrame) -> DataFrame:
                     d["price_overview"]["final"].alias("final_minor")))
 
 
-def start_catalog_upsert(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+def start_catalog_upsert(stream: DataFrame, table: str, checkpoint: str,
+                         trigger: dict | None = None) -> StreamingQuery:
     """Keep the newest version per game; an older version arriving late never wins."""
     return run_latest_stream(catalog_rows(stream), table, checkpoint, CATALOG_KEYS,
-                             CATALOG_ORDER)
+                             CATALOG_ORDER, trigger=trigger)
 
 
 def read_current_catalog(spark: SparkSession, table: str) -> DataFrame:
@@ -52,9 +53,11 @@ def rate_rows(stream: DataFrame) -> DataFrame:
             .select("currency", "quoted_at", "quote_id", "rate"))
 
 
-def start_rate_latest(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+def start_rate_latest(stream: DataFrame, table: str, checkpoint: str,
+                      trigger: dict | None = None) -> StreamingQuery:
     """Keep the latest successful rate per currency; failed replies never overwrite it."""
-    return run_latest_stream(rate_rows(stream), table, checkpoint, RATE_KEYS, RATE_ORDER)
+    return run_latest_stream(rate_rows(stream), table, checkpoint, RATE_KEYS, RATE_ORDER,
+                             trigger=trigger)
 
 
 def read_latest_rates(spark: SparkSession, table: str) -> DataFrame:

@@ -101,13 +101,20 @@ def upsert_latest(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str
         compact(spark, path, batch.schema, keys, order, batch_id)
 
 
+AVAILABLE_NOW = {"availableNow": True}
+
+
 def run_latest_stream(stream: DataFrame, path: str, checkpoint: str, keys: Sequence[str],
-                      order: Sequence[str], compact_every: int = COMPACT_EVERY
-                      ) -> StreamingQuery:
-    """Start a stream that keeps the latest row per key at `path`; drains what is available."""
+                      order: Sequence[str], compact_every: int = COMPACT_EVERY,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Start a stream that keeps the latest row per key at `path`.
+
+    `trigger` takes the keyword arguments of `DataStreamWriter.trigger`; the default drains
+    what is available and stops, e.g. `{"processingTime": "5 minutes"}` keeps running.
+    """
     return (stream.writeStream
             .foreachBatch(lambda df, bid: upsert_latest(df, bid, path, keys, order,
                                                         compact_every))
             .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
+            .trigger(**(trigger or AVAILABLE_NOW))
             .start())

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ludoteca.functions.time import capture_time
 from ludoteca.plans.usage import COUNTERS
 from ludoteca.streaming.batches import read_batches, write_batch
-from ludoteca.streaming.keyed import read_latest, run_latest_stream
+from ludoteca.streaming.keyed import AVAILABLE_NOW, read_latest, run_latest_stream
 
 LATEST_USAGE_KEYS = ("account_id", "appid")
 # Newest capture wins; within one capture (a file repeating a game) larger known values win.
@@ -30,10 +30,11 @@ def latest_usage_rows(stream: DataFrame) -> DataFrame:
                     "playtime_forever", "rtime_last_played", "playtime_2weeks"))
 
 
-def start_latest_usage(stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+def start_latest_usage(stream: DataFrame, table: str, checkpoint: str,
+                       trigger: dict | None = None) -> StreamingQuery:
     """Keep the counters of the newest capture per (account, game); late files never win."""
     return run_latest_stream(latest_usage_rows(stream), table, checkpoint,
-                             LATEST_USAGE_KEYS, LATEST_USAGE_ORDER)
+                             LATEST_USAGE_KEYS, LATEST_USAGE_ORDER, trigger=trigger)
 
 
 def read_latest_usage(spark: SparkSession, table: str) -> DataFrame:
@@ -60,12 +61,12 @@ def pass_first_deliveries(batch: DataFrame, batch_id: int, sink: str, seen: str)
 
 
 def start_snapshot_dedup(stream: DataFrame, sink: str, seen: str,
-                         checkpoint: str) -> StreamingQuery:
+                         checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Stream usage rows onward exactly once per snapshot file."""
     return (stream.writeStream
             .foreachBatch(lambda df, bid: pass_first_deliveries(df, bid, sink, seen))
             .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
+            .trigger(**(trigger or AVAILABLE_NOW))
             .start())
 
 
