@@ -86,6 +86,10 @@ def test_fetch_libraries_lands_one_file_per_non_empty_library(spark):
                               f"{work}/landing", run_at).collect()
     assert [(r.account_id, r.appid, r.playtime_forever, r.playtime_2weeks) for r in rows] == \
         [(1, 10, 5, None)]
+    seconds = FE.fetch_libraries(accounts, DictTransport(replies), f"{work}/replies2",
+                                 f"{work}/landing2", run_at) \
+        .selectExpr("unix_seconds(captured_at) AS s").first().s
+    assert seconds == int(run_at.replace(tzinfo=dt.timezone.utc).timestamp())
     landed = os.listdir(f"{work}/landing/inbound/playtime")
     assert landed == ["1"]
     with open(f"{work}/landing/inbound/playtime/1/2026-03-01_03-00-00.json") as src:
