@@ -43,6 +43,13 @@ def unwrap_store_replies(replies: DataFrame) -> DataFrame:
                     data["price_overview"]["final"].alias("price_final"))
 
 
+def route_store_replies(replies: DataFrame, quarantine_path: str) -> DataFrame:
+    """Parse replies, write the invalid ones with their reason to the quarantine table, and
+    return the valid typed records that feed the document store."""
+    from ludoteca.sources.files import split_quarantine
+    return split_quarantine(unwrap_store_replies(replies), "ok", quarantine_path)
+
+
 def redirect_links(docs: DataFrame) -> DataFrame:
     """Per requested id, its latest success-true version's returned id, when it differs."""
     ok = docs.filter(F.col("success")).select(

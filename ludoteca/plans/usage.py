@@ -351,6 +351,12 @@ def snapshot_quality_report(snapshots: DataFrame) -> DataFrame:
                       "null_playtime", "null_last_played", "has_deck", ok.alias("ok"))
 
 
+def quarantine_deliveries(snapshots: DataFrame, quarantine_path: str) -> DataFrame:
+    """Write deliveries failing the quality checks to a quarantine list; return the rest."""
+    from ludoteca.sources.files import split_quarantine
+    return split_quarantine(snapshot_quality_report(snapshots), "ok", quarantine_path)
+
+
 def replayed_snapshots(snapshots: DataFrame) -> DataFrame:
     """Files delivered more than once, or holding a repeated row, and whether copies agree."""
     content = [c for c in snapshots.columns if c != "landed_at"]

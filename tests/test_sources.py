@@ -137,3 +137,21 @@ def test_quote_rates_with_fallbacks(spark):
     assert sorted(tuple(r) for r in got.collect()) == [
         ("-", 1.0), ("EUR", 6.1), ("GBP", 1.0), ("JPY", 1.0), ("USD", 5.43)]
     assert got.filter(F.col("Currency") == "-").count() == 1
+
+
+def test_quarantine_routes_failing_rows(spark, sf001):
+    from ludoteca.plans.replies import route_store_replies, unwrap_store_replies
+    from ludoteca.plans.usage import quarantine_deliveries, snapshot_quality_report
+    from ludoteca.sources.tables import read_table
+    work = tempfile.mkdtemp(prefix="quarantine-")
+    replies = read_table(spark, sf001, "store_replies")
+    valid = route_store_replies(replies, f"{work}/replies")
+    bad = spark.read.parquet(f"{work}/replies/rows")
+    parsed = unwrap_store_replies(replies)
+    assert valid.count() == parsed.filter("ok").count() and bad.count() == \
+        parsed.filter("not ok").count()
+    assert bad.filter("reason is null").count() == 0
+    snaps = read_table(spark, sf001, "library_snapshots")
+    kept = quarantine_deliveries(snaps, f"{work}/deliveries")
+    report = snapshot_quality_report(snaps)
+    assert kept.count() + spark.read.parquet(f"{work}/deliveries/rows").count() == report.count()
