@@ -160,6 +160,7 @@ def top_games_by_hours(snapshots: DataFrame, k: int = 100) -> DataFrame:
     """The `k` games with the most hours over current libraries, ranked 1..k."""
     totals = game_totals(current_library(snapshots))
     top = totals.orderBy(F.col("total_hours").desc(), F.col("appid").asc()).limit(k)
+    # The ranking window sees only the k rows kept by the distributed top-k above.
     w = Window.orderBy(F.col("total_hours").desc(), F.col("appid").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "appid", "total_hours")
 

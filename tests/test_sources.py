@@ -155,3 +155,19 @@ def test_quarantine_routes_failing_rows(spark, sf001):
     kept = quarantine_deliveries(snaps, f"{work}/deliveries")
     report = snapshot_quality_report(snaps)
     assert kept.count() + spark.read.parquet(f"{work}/deliveries/rows").count() == report.count()
+
+
+def test_drifted_table_does_not_depend_on_batch_order(spark):
+    from ludoteca.sources.files import append_drifted, read_drifted
+    a = spark.createDataFrame([(1, 5)], "id long, minutes long")
+    b = spark.createDataFrame([(2, 7, 3)], "id long, minutes long, deck long")
+    c = spark.createDataFrame([(3,)], "id long")
+    results = []
+    for order in ([a, b, c], [c, b, a]):
+        path = tempfile.mkdtemp(prefix="drift-") + "/t"
+        for batch in order:
+            append_drifted(batch, path)
+        got = read_drifted(spark, path, ["id", "minutes", "deck"])
+        assert got.columns == ["id", "minutes", "deck"]
+        results.append(sorted(tuple(r) for r in got.collect()))
+    assert results[0] == results[1] == [(1, 5, None), (2, 7, 3), (3, None, None)]
