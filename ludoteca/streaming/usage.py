@@ -49,9 +49,10 @@ def pass_first_deliveries(batch: DataFrame, batch_id: int, sink: str, seen: str)
     """Pass the rows of each file's first delivery once; later deliveries pass nothing."""
     spark = batch.sparkSession
     batch = batch.persist()
-    known = read_batches(spark, seen, _SEEN_SCHEMA, before=batch_id)
-    firsts = (batch.groupBy("snapshot_file").agg(F.min("landed_at").alias("first_landed_at"))
-              .join(known, "snapshot_file", "left_anti"))
+    arrived = batch.groupBy("snapshot_file").agg(F.min("landed_at").alias("first_landed_at"))
+    known = read_batches(spark, seen, _SEEN_SCHEMA, before=batch_id) \
+        .join(arrived.select("snapshot_file"), "snapshot_file", "left_semi")
+    firsts = arrived.join(known, "snapshot_file", "left_anti")
     rows = (batch.join(firsts, "snapshot_file")
             .filter(F.col("landed_at") == F.col("first_landed_at"))
             .select(*DEDUP_COLUMNS).distinct())
