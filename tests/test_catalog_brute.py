@@ -97,3 +97,58 @@ def test_bigtable_row_count_law(spark, root):
                 details.filter("steam_appid is not null").groupBy("steam_appid").count().collect()}
     expected = sum(max(1, per_game.get(r.appid, 0)) for r in usage.select("appid").collect())
     assert jobs.gold_bigtable(spark, root).count() == expected
+
+
+def parse_languages(text):
+    if text is None:
+        return None
+    t = re.sub(r"<strong>|</strong>", "", text)
+    t = re.sub(r"<br>.*$", "", t, flags=re.S).replace("*", "")
+    out = []
+    for item in t.split(","):
+        item = item.strip(" ")
+        if item not in out:
+            out.append(item)
+    return out
+
+
+def money(text):
+    kept = re.sub(r"[^0-9,.\-]", "", text or "").replace(",", ".")
+    try:
+        return float(kept) if kept else 0.0
+    except ValueError:
+        return 0.0
+
+
+def as_int(text):
+    try:
+        return int(str(text).strip(" "))
+    except (TypeError, ValueError):
+        return None
+
+
+def test_silver_details_columns_brute_force(spark, root):
+    want = []
+    for k, r in current_docs(root).items():
+        d = r["data"]
+        price = d["price_overview"]
+        base = (k, d["name"], as_int(d["required_age"]),
+                (d["publishers"] or [None])[0].strip(" ") if d["publishers"] else None,
+                tuple(parse_languages(d["supported_languages"]) or ()) if
+                d["supported_languages"] is not None else None,
+                price["currency"] if price and price["currency"] is not None else "-",
+                money(price["final_formatted"]) if price else 0.0)
+        genres = d["genres"] or [None]
+        cats = d["categories"] or [None]
+        for g in genres:
+            for c in cats:
+                want.append(base + (
+                    as_int(g["id"]) if g else None,
+                    g["description"].strip(" ") if g and g["description"] is not None else None,
+                    as_int(c["id"]) if c else None,
+                    c["description"].strip(" ") if c and c["description"] is not None else None))
+    got = [(r.steam_appid, r.name, r.required_age, r.publishers,
+            tuple(r.languages) if r.languages is not None else None, r.Currency, r.Price,
+            r.id_genres, r.description_genres, r.id_categories, r.description_categories)
+           for r in jobs.silver_details(spark, root).collect() if r.steam_appid is not None]
+    assert sorted(map(str, got)) == sorted(map(str, want))
