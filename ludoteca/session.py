@@ -6,7 +6,9 @@ time zone, but results are shown in UTC, so sessions built here pin it.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -39,16 +41,25 @@ def build_session(master: str | None = None, app_name: str = "ludoteca",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and intermediate tables.
+    """The shared folder for checkpoints and intermediate tables, `spark.checkpoint.dir`.
 
-    Jobs that cut lineage or write intermediate tables put them here, so they
-    survive the loss of any executor. It must be set by whoever runs the job.
+    Jobs that cut lineage put their data there, so it survives the loss of any executor.
+    Where the setting is missing, a local session gets a temporary folder of its own; on a
+    cluster that would not be shared, so it is an error.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    path = context.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        if not path and context.master.startswith("local") and "cluster" not in context.master:
+            path = tempfile.mkdtemp(prefix="ludoteca-checkpoints-")
+        if not path:
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        context.setCheckpointDir(path)
     return path
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """`df` computed once and stored in the shared checkpoint folder."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
