@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 #: Parts that the rows of each key are dealt into.
 SALTS = 8
+#: Most rows of a table that is sent whole to every executor.
+BROADCAST_ROWS = 10_000
 
 
 def spread_join(rows: DataFrame, groups: DataFrame, key: str, by: str, how: str = "left") -> DataFrame:
@@ -18,3 +20,21 @@ def spread_join(rows: DataFrame, groups: DataFrame, key: str, by: str, how: str
     salted = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(by), F.lit(SALTS)).cast("int"))
     return dealt.join(salted, [key, "_salt"], how).drop("_salt")
+
+
+def lookup_join(rows: DataFrame, groups: DataFrame, key: str, by: str, how: str = "left") -> DataFrame:
+    """`spread_join` for a stored `groups` table of narrow rows that is usually small.
+
+    The table is counted first: up to BROADCAST_ROWS rows it is broadcast, so `rows` stay in place.
+    """
+    if groups.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(groups), key, how)
+    return spread_join(rows, groups, key, by, how)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """`name`, or the first of `name_`, `name__`, ... that no column of `df` has."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
