@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ludoteca.llm.spans import span_digest
+
 #: Code points on either side of a span that are searched for context words.
 NEARBY = 60
 
@@ -119,18 +121,5 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 def personal_data_digest(found: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Counts per base kind, a hash over the base spans and all spans as kind:start:end text."""
-    names = F.array(*[F.lit(kind.name) for kind in KINDS])
-
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda x: F.concat_ws(
-            ":", F.get(names, x["order"]), x["start"].cast("string"), x["end"].cast("string"))), ",")
-
-    base = F.filter("found", lambda x: x["order"] < len(BASE_KINDS))
-
-    def count(order: int) -> Column:
-        return F.size(F.filter("found", lambda x: x["order"] == order)).cast("long")
-
-    counts = [count(order).alias(f"n_{kind.name}") for order, kind in enumerate(BASE_KINDS)]
-    return found.select(id_col, *counts, F.sha2(listed(base), 256).alias("base_sha256"),
-                        listed(F.col("found")).alias("spans"))
+    """Counts per base kind, a hash over the base spans and all spans as text; see `span_digest`."""
+    return span_digest(found, [kind.name for kind in KINDS], len(BASE_KINDS), id_col)
