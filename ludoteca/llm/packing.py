@@ -80,13 +80,13 @@ def pack_batches(docs: DataFrame, length: Column | None = None, id_col: str = "d
     bucket_of = np.searchsorted(bounds, histogram["length"])
     parts = [int(histogram["rows"][bucket_of == k].sum() // SHARD_ROWS + 1) for k in range(len(bounds))]
 
-    # The last bucket has no upper test, so the bound is never NULL and no filter is derived from it.
+    # Bounds and shards are never NULL to the optimiser, which else counts words again in a filter for the join.
     upper, shards = F.lit(bounds[-1] if bounds else 0).cast("long"), F.lit(parts[-1] if parts else 1)
     for bound, count in reversed(list(zip(bounds, parts))[:-1]):
         upper = F.when(F.col(size) <= bound, F.lit(bound).cast("long")).otherwise(upper)
         shards = F.when(F.col(padded) == bound, F.lit(count)).otherwise(shards)
     rows = (docs.withColumn(size, length).withColumn(padded, upper)
-            .withColumn(order, F.xxhash64(id_col, text_col)).withColumn(shard, F.pmod(order, shards)))
+            .withColumn(order, F.xxhash64(id_col, text_col)).withColumn(shard, F.coalesce(F.pmod(order, shards), F.lit(0))))
     earlier = Window.partitionBy(padded).orderBy(shard).rowsBetween(Window.unboundedPreceding, -1)
     starts = (rows.groupBy(padded, shard).agg(F.count("*").alias(before))
               .withColumn(before, F.coalesce(F.sum(before).over(earlier), F.lit(0))))
