@@ -15,8 +15,8 @@ from ludoteca.llm.skew import free_name
 
 #: Lengths up to this have a histogram bin each; longer ones share bins of up to 1/64 of their length.
 EXACT_LENGTHS = 128
-#: Documents numbered in one task, on average.
-SHARD_ROWS = 2_000
+#: Tokens (and documents) numbered in one group, on average.
+SHARD_TOKENS = 1_000_000
 
 
 def word_count(text: Column | str) -> Column:
@@ -77,8 +77,9 @@ def pack_batches(docs: DataFrame, length: Column | None = None, id_col: str = "d
     histogram = (docs.select(length.alias("n")).groupBy(_bin(F.col("n")).alias("length"))
                  .agg(F.count("*").alias("rows"), F.sum("n").alias("total")).orderBy("length").toPandas())
     bounds = best_boundaries(*(histogram[c].to_numpy() for c in ("length", "rows", "total")), buckets)
+    load = histogram["rows"] + histogram["total"]
     bucket_of = np.searchsorted(bounds, histogram["length"])
-    parts = [int(histogram["rows"][bucket_of == k].sum() // SHARD_ROWS + 1) for k in range(len(bounds))]
+    parts = [int(load[bucket_of == k].sum() // SHARD_TOKENS + 1) for k in range(len(bounds))]
 
     # Bounds and shards are never NULL to the optimiser, which else counts words again in a filter for the join.
     upper, shards = F.lit(bounds[-1] if bounds else 0).cast("long"), F.lit(parts[-1] if parts else 1)
