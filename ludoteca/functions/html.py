@@ -19,6 +19,14 @@ _SKIPPED = frozenset({"script", "style"})
 _WS_EDGES = re.compile(r"^\s+|\s+$")
 
 
+def read_markup(parser: HTMLParser, html: str) -> None:
+    """Feed a whole page to a parser, without the tag or comment that the page was cut off in."""
+    parser.feed(html)
+    # What the parser still holds is text, then perhaps markup without an end.
+    parser.rawdata = re.split("<[A-Za-z/!?]", parser.rawdata, maxsplit=1)[0]
+    parser.close()
+
+
 class _TextWalker(HTMLParser):
     """Collects text nodes outside comments, scripts and styles, and the text of each <li>."""
 
@@ -28,15 +36,21 @@ class _TextWalker(HTMLParser):
         self.items: list[list[str]] = []
         self._skip = 0
         self._in_item = False
+        self._node_open = False
 
     def handle_starttag(self, tag, attrs):
+        self._node_open = False
         if tag in _SKIPPED:
             self._skip += 1
         elif tag == "li":
             self.items.append([])
             self._in_item = True
 
+    def handle_comment(self, data):
+        self._node_open = False
+
     def handle_endtag(self, tag):
+        self._node_open = False
         if tag in _SKIPPED:
             self._skip = max(0, self._skip - 1)
         elif tag == "li":
@@ -47,9 +61,13 @@ class _TextWalker(HTMLParser):
     def handle_data(self, data):
         if self._skip:
             return
-        self.parts.append(data)
-        if self._in_item and self.items:
-            self.items[-1].append(data)
+        # The parser hands over one text node in pieces where it holds a lone "<".
+        for parts in (self.parts, self.items[-1]) if self._in_item and self.items else (self.parts,):
+            if self._node_open and parts:
+                parts[-1] += data
+            else:
+                parts.append(data)
+        self._node_open = True
 
 
 def _finish(parts: list[str]) -> str:
@@ -61,8 +79,7 @@ def text_of(html: str | None) -> str | None:
     if html is None or html == "":
         return None
     walker = _TextWalker()
-    walker.feed(html)
-    walker.close()
+    read_markup(walker, html)
     return _finish(walker.parts)
 
 
@@ -71,8 +88,7 @@ def parts_of(html: str | None) -> tuple[str | None, list[str] | None]:
     if html is None or html == "":
         return None, None
     walker = _TextWalker()
-    walker.feed(html)
-    walker.close()
+    read_markup(walker, html)
     return _finish(walker.parts), [_finish(item) for item in walker.items]
 
 

@@ -47,8 +47,9 @@ def round2(value) -> Column:
 
 def convert_currency(price, rate, is_free) -> Column:
     """0.0 for a free game, else price * rate rounded half up to 2 places (NULL if either is NULL)."""
-    p = _col(price).cast("decimal(38,10)")
-    r = _col(rate).cast("decimal(38,10)")
+    # These widths hold the whole product, so it is rounded only once.
+    p = _col(price).cast("decimal(18,6)")
+    r = _col(rate).cast("decimal(18,10)")
     return F.when(_col(is_free), F.lit(0.0)).otherwise(F.round(p * r, 2).cast("double"))
 
 

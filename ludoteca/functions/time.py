@@ -68,8 +68,15 @@ def hours_from_minutes(total_minutes) -> Column:
     return F.round(m / F.lit(60).cast("decimal(2,0)"), 2).cast("double")
 
 
+def half_up_ratio(part: Column, whole: Column) -> Column:
+    """part / whole of two exact decimals, not negative, rounded once: half up to 2 places, as double."""
+    hundredths = F.call_function("div", part * 200 + whole, F.nullif(whole * 2, F.lit(0)))
+    return (hundredths / 100).cast("double")
+
+
 def percent(part, whole) -> Column:
-    """100 * part / whole rounded half up to 2 places (NULL when whole is 0 or NULL)."""
-    p = _col(part).cast("decimal(38,6)")
-    w = _col(whole).cast("decimal(38,6)")
-    return F.round(F.try_divide(p * 100, w), 2).cast("double")
+    """100 * part / whole rounded half up to 2 places (NULL when whole is 0 or NULL).
+
+    Both are at least 0 and have at most 2 decimal places.
+    """
+    return half_up_ratio(_col(part).cast("decimal(20,2)") * 100, _col(whole).cast("decimal(20,2)"))

@@ -29,9 +29,12 @@ def unwrap_store_replies(replies: DataFrame) -> DataFrame:
     r = (replies.withColumn("_env", F.when(F.col("status") == 200, envelope))
          .withColumn("_value", F.when(F.size("_env") == 1, value))
          .withColumn("_reply", F.when(value_is_object, parsed)))
+    # A body is well formed when it is one whole value, so in brackets it is a list of one.
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")
+    one_value = F.coalesce(F.size(listed) == 1, F.lit(False)) & F.get_json_object(body, "$").isNotNull()
     reason = (F.when(F.col("status") != 200, F.lit("status"))
               .when((body == "") | (F.trim(body) == "null"), F.lit("empty"))
-              .when(F.get_json_object(body, "$").isNull(), F.lit("malformed"))
+              .when(~one_value, F.lit("malformed"))
               .when(F.col("_reply.success").isNull(), F.lit("shape")))
     r = r.withColumn("reason", reason).withColumn("ok", F.col("reason").isNull())
     data = F.when(F.col("ok") & F.col("_reply.success"), F.col("_reply.data"))

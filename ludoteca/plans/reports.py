@@ -7,12 +7,14 @@ when the measured catalog side is small and splits when a popular game is skewed
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludoteca.functions.catalog import first_publisher
 from ludoteca.functions.money import FALLBACK_RATE
-from ludoteca.functions.time import hours_from_minutes
+from ludoteca.functions.time import half_up_ratio, hours_from_minutes
 from ludoteca.plans.catalog import current_documents, hardware_requirements
 from ludoteca.plans.rates import DEFAULT_RATE_DAY, rates_on
 from ludoteca.plans.usage import current_library, game_totals
@@ -157,18 +159,15 @@ def owned_currencies(snapshots: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def brl_prices(docs: DataFrame, quotes: DataFrame, day=DEFAULT_RATE_DAY) -> DataFrame:
-    """Per current game: is_free, and its listed price in BRL as an exact decimal.
-
-    The day's rate table has one row per currency, a bound that makes it safe to broadcast.
-    """
+    """Per current game: is_free, and its listed price in BRL as an exact decimal."""
     cur = current_documents(docs, ["is_free", "price_overview"])
     p = F.col("data.price_overview")
     rates = rates_on(quotes, day)
     j = cur.select(F.col("steam_appid").alias("appid"), F.col("data.is_free").alias("is_free"),
                    p["currency"].alias("currency"), p["final"].alias("final")) \
-        .join(F.broadcast(rates), "currency", "left")
-    rate = F.coalesce(F.col("rate"), F.lit(FALLBACK_RATE)).cast("decimal(24,12)")
-    price = F.col("final").cast("decimal(20,0)") * rate / 100
+        .join(rates, "currency", "left")
+    rate = F.coalesce(F.col("rate"), F.lit(FALLBACK_RATE)).cast("decimal(18,10)")
+    price = F.col("final").cast("decimal(15,0)") * rate * F.lit(Decimal("0.01"))
     return j.select("appid", "is_free", F.when(F.col("final").isNotNull(), price)
                     .alias("price_brl"))
 
@@ -200,12 +199,13 @@ def price_per_hour(snapshots: DataFrame, docs: DataFrame, quotes: DataFrame,
                    F.sum("playtime_forever").alias("_m")))
     prices = brl_prices(docs, quotes, day).filter(F.col("price_brl").isNotNull())
     j = played.join(prices, "appid")
-    avg = F.col("_m").cast("decimal(38,6)") / 60 / F.col("players")
+    minutes, players = F.col("_m").cast("decimal(15,0)"), F.col("players").cast("decimal(10,0)")
+    # Price over average hours is price * 60 * players / minutes, in units of 10**-10 BRL.
+    units = (F.col("price_brl") * 10**10).cast("decimal(20,0)")
     return j.select("appid", F.round("price_brl", 2).cast("double").alias("price_brl"),
-                    "players", F.round(avg, 2).cast("double").alias("avg_hours"),
-                    F.round(F.try_divide(F.col("price_brl").cast("decimal(38,10)"),
-                                         avg.cast("decimal(38,10)")), 2)
-                    .cast("double").alias("brl_per_hour"))
+                    "players", half_up_ratio(minutes, players * 60).alias("avg_hours"),
+                    half_up_ratio((units * (players * 60).cast("decimal(12,0)")).cast("decimal(34,0)"),
+                                  (minutes * 10**10).cast("decimal(25,0)")).alias("brl_per_hour"))
 
 
 def monthly_genre_hours(snapshots: DataFrame, docs: DataFrame) -> DataFrame:

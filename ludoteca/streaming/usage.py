@@ -42,22 +42,29 @@ def read_latest_usage(spark: SparkSession, table: str) -> DataFrame:
 
 
 DEDUP_COLUMNS = ("snapshot_file", "first_landed_at", "account_id", "appid", *COUNTERS)
-_SEEN_SCHEMA = T.StructType([T.StructField("snapshot_file", T.StringType())])
+_SEEN_SCHEMA = T.StructType([T.StructField("snapshot_file", T.StringType()),
+                             T.StructField("first_landed_at", T.TimestampType())])
 
 
 def pass_first_deliveries(batch: DataFrame, batch_id: int, sink: str, seen: str) -> None:
-    """Pass the rows of each file's first delivery once; later deliveries pass nothing."""
+    """Pass the rows of each file's first delivery once; later deliveries pass nothing.
+
+    A delivery may be split over several batches: the time of each file's first one is kept, and
+    its later rows are passed unless an equal row was.
+    """
     spark = batch.sparkSession
     batch = batch.persist()
     arrived = batch.groupBy("snapshot_file").agg(F.min("landed_at").alias("first_landed_at"))
     known = read_batches(spark, seen, _SEEN_SCHEMA, before=batch_id) \
         .join(arrived.select("snapshot_file"), "snapshot_file", "left_semi")
     firsts = arrived.join(known, "snapshot_file", "left_anti")
-    rows = (batch.join(firsts, "snapshot_file")
+    rows = (batch.join(firsts.unionByName(known), "snapshot_file")
             .filter(F.col("landed_at") == F.col("first_landed_at"))
-            .select(*DEDUP_COLUMNS).distinct())
-    write_batch(rows, sink, batch_id)
-    write_batch(firsts.select("snapshot_file"), seen, batch_id)
+            .select(*DEDUP_COLUMNS))
+    passed = read_batches(spark, sink, rows.schema, before=batch_id) \
+        .join(known.select("snapshot_file"), "snapshot_file", "left_semi").select(*DEDUP_COLUMNS)
+    write_batch(rows.subtract(passed), sink, batch_id)
+    write_batch(firsts, seen, batch_id)
     batch.unpersist()
 
 
