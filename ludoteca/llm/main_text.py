@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ludoteca.functions.html import read_markup
 from ludoteca.llm.skew import lookup_join
 from ludoteca.session import checkpointed
 
@@ -48,15 +49,6 @@ def _names(attributes: list[tuple[str, str | None]]) -> str:
     return " ".join(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", values).lower()))
 
 
-def _whole_markup(html: str) -> str:
-    """A page without the tag or comment that it was cut off in."""
-    comment = html.rfind("<!--")
-    if comment > html.rfind("-->"):
-        return html[:comment]
-    tag = html.rfind("<")
-    return html[:tag] if html.find(">", tag) < 0 and re.match("<[A-Za-z/!?]", html[tag : tag + 2]) else html
-
-
 class Page(HTMLParser):
     """The elements of a page and its texts, block by block.
 
@@ -70,8 +62,7 @@ class Page(HTMLParser):
         self.elements: dict[str, int] = {}
         self.texts: list[tuple[str, int, str]] = []
         self.block = 0
-        self.feed(_whole_markup(html))
-        self.close()
+        read_markup(self, html)
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         ended = _ENDED_BY.get(tag, ())
