@@ -138,6 +138,11 @@ def hardware_requirements(spark, root, stop: str = "item") -> DataFrame:
     return C.hardware_requirements(_t(spark, root, "app_documents"), stop)
 
 
+def games_for_pc(spark, root, memory_gb: float = 8, storage_gb: float = 50) -> DataFrame:
+    """Which catalog games run on a PC with this memory and free space."""
+    return C.games_for_pc(_t(spark, root, "app_documents"), memory_gb, storage_gb)
+
+
 def language_coverage(spark, root) -> DataFrame:
     """Per language: current games listing it, and those with full audio in it."""
     return C.language_coverage(_t(spark, root, "app_documents"))
@@ -265,6 +270,19 @@ def price_per_hour(spark, root, rate_day: dt.date = R.DEFAULT_RATE_DAY) -> DataF
                             rate_day)
 
 
+def acquisition_spend(spark, root) -> DataFrame:
+    """What each newly acquired game cost its account, beside the minutes played."""
+    return P.acquisition_spend(_t(spark, root, "library_snapshots"),
+                               _t(spark, root, "app_documents"), _t(spark, root, "rate_quotes"))
+
+
+def genre_worth_buying(spark, root, rate_day: dt.date = R.DEFAULT_RATE_DAY) -> DataFrame:
+    """Per genre label: paid copies, how many lie unplayed, their cost and the cost per hour."""
+    return P.genre_worth_buying(_t(spark, root, "library_snapshots"),
+                                _t(spark, root, "app_documents"), _t(spark, root, "rate_quotes"),
+                                rate_day)
+
+
 # --- rates --------------------------------------------------------------------------------
 
 def daily_rates(spark, root) -> DataFrame:
@@ -378,6 +396,11 @@ def co_owned_games(spark, root, min_owners: int = 20) -> DataFrame:
     return U.co_owned_games(_t(spark, root, "library_snapshots"), min_owners)
 
 
+def game_recommendations(spark, root, min_shared: int = 5) -> DataFrame:
+    """For each account, the ten games it doesn't own that best fit its library."""
+    return U.game_recommendations(_t(spark, root, "library_snapshots"), min_shared)
+
+
 def html_to_text_pages(spark, root) -> DataFrame:
     """Plain text of every raw web page (text nodes, no markup, scripts, styles or comments)."""
     from pyspark.sql import functions as F

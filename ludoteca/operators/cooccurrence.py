@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ludoteca.session import checkpointed
+
 _PARTIAL = T.StructType([T.StructField("item_a", T.LongType()),
                          T.StructField("item_b", T.LongType()),
                          T.StructField("n", T.LongType())])
@@ -45,21 +47,6 @@ def _tile_product(pdf: pd.DataFrame) -> pd.DataFrame:
                          "n": counts[a, b].round().astype("int64")})
 
 
-def _reuse(df: DataFrame) -> DataFrame:
-    """Materialize `df` once: sizing and the product then read it instead of recomputing.
-
-    Written to the cluster's checkpoint folder when one is set (it survives executor
-    loss and cuts lineage); otherwise kept in memory and on local disk.
-    """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
-        return df.checkpoint(eager=True)
-    from pyspark import StorageLevel
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def pair_counts(memberships: DataFrame, holder: str, item: str, min_count: int,
                 block_size: int = 2048, tile_size: int = 1024) -> DataFrame:
     """(item_a, item_b, n) for item pairs (item_a < item_b) held together by >= min_count holders.
@@ -71,7 +58,7 @@ def pair_counts(memberships: DataFrame, holder: str, item: str, min_count: int,
         .filter(F.col("_item").isNotNull()).distinct()
     frequent = (m.groupBy("_item").agg(F.count("*").alias("_n"))
                 .filter(F.col("_n") >= min_count).select("_item"))
-    m = _reuse(m.join(frequent, "_item", "left_semi"))
+    m = checkpointed(m.join(frequent, "_item", "left_semi"))
     sizes = m.agg(F.countDistinct("_item").alias("items"),
                   F.countDistinct("_holder").alias("holders")).first()
     n_items, n_holders = sizes["items"], sizes["holders"]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ludoteca.functions.catalog import (HARDWARE_LABELS, field_from_items, first_publisher,
                                         int_or_null, labeled_field, language_items,
-                                        parse_languages)
+                                        parse_languages, size_gb)
 from ludoteca.functions.html import html_parts
 from ludoteca.functions.money import NO_CURRENCY, minor_to_major, parse_money
 from ludoteca.operators.relational import latest_per_key
@@ -93,6 +93,27 @@ def comma_fields(pc: Column, min_text: Column, rec_text: Column) -> list[Column]
             for label in HARDWARE_LABELS]
 
 
+def games_for_pc(docs: DataFrame, memory_gb: float = 8, storage_gb: float = 50) -> DataFrame:
+    """Which current games run on a PC with this memory and free space, by their stated needs.
+
+    fit is 'no' when a known minimum need exceeds what the PC has, 'well' when both recommended
+    needs are known and met, 'runs' when both minimum needs are known, else 'unknown'.
+    Processor and graphics are not judged.
+    """
+    needs = _requirement_texts(current_documents(docs, ["name", "pc_requirements"])).select(
+        "steam_appid", F.col("data.name").alias("name"),
+        *[size_gb(field_from_items(F.col(f"_{level}.items"), label)).alias(f"{level}_{label.lower()}_gb")
+          for level in ("min", "rec") for label in ("Memory", "Storage")])
+
+    def met(level: str) -> Column:
+        return (F.col(f"{level}_memory_gb") <= memory_gb) & (F.col(f"{level}_storage_gb") <= storage_gb)
+
+    known = F.col("min_memory_gb").isNotNull() & F.col("min_storage_gb").isNotNull()
+    # A comparison with an unknown need is NULL, and `when` passes over it.
+    fit = F.when(~met("min"), "no").when(met("rec"), "well").when(known, "runs").otherwise("unknown")
+    return needs.withColumn("fit", fit)
+
+
 def hardware_requirements(docs: DataFrame, stop: str = "item") -> DataFrame:
     """OS, processor, memory, graphics and storage text of each current document.
 
@@ -216,10 +237,11 @@ def stringify_details(docs: DataFrame) -> DataFrame:
 _TRACKED = ("name", "is_free", "currency", "final", "discount_percent")
 
 
-def _tracked_versions(docs: DataFrame) -> DataFrame:
+def tracked_versions(docs: DataFrame) -> DataFrame:
+    """The name, free flag and price in each version of a game."""
     v = document_versions(docs, ["name", "is_free", "price_overview"])
     p = F.col("data.price_overview")
-    return v.select("steam_appid", "fetched_at", F.col("data.name").alias("name"),
+    return v.select("steam_appid", "fetched_at", "requested_appid", F.col("data.name").alias("name"),
                     F.col("data.is_free").alias("is_free"), p["currency"].alias("currency"),
                     p["initial"].alias("initial"), p["final"].alias("final"),
                     p["discount_percent"].alias("discount_percent"))
@@ -238,29 +260,12 @@ def periods_from_versions(v: DataFrame) -> DataFrame:
 
 def catalog_history_scd2(docs: DataFrame) -> DataFrame:
     """Slowly changing history of name, free flag and price: one row per unchanged period."""
-    return periods_from_versions(_tracked_versions(docs))
-
-
-def merge_history(history: DataFrame, new_docs: DataFrame) -> DataFrame:
-    """Merge versions newer than the stored history into it, closing periods that changed.
-
-    Games without new versions keep their rows untouched; for the others the stored
-    period starts and the new versions are collapsed again, which reopens nothing
-    that did not change.
-    """
-    new_v = _tracked_versions(new_docs).select("steam_appid", "fetched_at", *_TRACKED)
-    touched = new_v.select("steam_appid").distinct()
-    kept = history.join(touched, "steam_appid", "left_anti")
-    old_v = (history.join(touched, "steam_appid", "left_semi")
-             .select("steam_appid", F.col("valid_from").alias("fetched_at"), *_TRACKED))
-    merged = periods_from_versions(old_v.unionByName(new_v).dropDuplicates(
-        ["steam_appid", "fetched_at"]))
-    return kept.unionByName(merged)
+    return periods_from_versions(tracked_versions(docs))
 
 
 def price_history(docs: DataFrame) -> DataFrame:
     """First price state of each game and every later change, with the previous final price."""
-    v = _tracked_versions(docs)
+    v = tracked_versions(docs)
     w = Window.partitionBy("steam_appid").orderBy("fetched_at")
     state = F.struct("currency", "initial", "final", "discount_percent")
     changed = (v.withColumn("_prev", F.lag(state).over(w))
@@ -273,7 +278,7 @@ def price_history(docs: DataFrame) -> DataFrame:
 
 def discount_episodes(docs: DataFrame) -> DataFrame:
     """Maximal runs of consecutive versions on discount, with the version that ended each."""
-    v = _tracked_versions(docs)
+    v = tracked_versions(docs)
     w = Window.partitionBy("steam_appid").orderBy("fetched_at")
     on = F.coalesce(F.col("discount_percent") > 0, F.lit(False))
     flagged = (v.withColumn("_on", on)

@@ -12,17 +12,15 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludoteca.functions.catalog import first_publisher
-from ludoteca.functions.money import FALLBACK_RATE
-from ludoteca.functions.time import half_up_ratio, hours_from_minutes
-from ludoteca.plans.catalog import current_documents, hardware_requirements
-from ludoteca.plans.rates import DEFAULT_RATE_DAY, rates_on
-from ludoteca.plans.usage import current_library, game_totals
+from ludoteca.functions.catalog import first_publisher, size_gb
+from ludoteca.functions.money import FALLBACK_RATE, convert_currency, minor_to_major
+from ludoteca.functions.time import half_up_ratio, hours_from_minutes, utc_date
+from ludoteca.plans.catalog import catalog_history_scd2, current_documents, hardware_requirements
+from ludoteca.plans.rates import DEFAULT_RATE_DAY, day_replies, rates_on
+from ludoteca.plans.usage import acquired_games, current_library, game_totals
 
 # The release year: four digits after ', ' at the end of the text, or before '年'.
 RELEASE_YEAR = r"(?:, (\d{4})\s*$)|(?:(\d{4})年)"
-# A memory size: a number, optional spaces, then GB or MB (case ignored).
-MEMORY_SIZE = r"(?i)^\s*(\d+(?:\.\d+)?)\s*(GB|MB)"
 
 
 def _owned(snapshots: DataFrame) -> DataFrame:
@@ -68,18 +66,10 @@ def publisher_hours(snapshots: DataFrame, docs: DataFrame) -> DataFrame:
     return _per_group(rows, "publisher")
 
 
-def memory_gb(field) -> F.Column:
-    """Minimum memory in GB from requirement text ('8 GB', '512 MB'); NULL when unreadable."""
-    n = F.nullif(F.regexp_extract(field, MEMORY_SIZE, 1), F.lit("")).cast("double")
-    unit = F.upper(F.regexp_extract(field, MEMORY_SIZE, 2))
-    return F.when(unit == "GB", n).when(unit == "MB", n / 1024)
-
-
 def memory_requirement_hours(snapshots: DataFrame, docs: DataFrame) -> DataFrame:
     """Hours and owners grouped by the minimum memory a game requires."""
     mem = (hardware_requirements(docs, "item").filter(F.col("level") == "minimum")
-           .select(F.col("steam_appid").alias("appid"), memory_gb(F.col("Memory"))
-                   .alias("memory_gb")))
+           .select(F.col("steam_appid").alias("appid"), size_gb("Memory").alias("memory_gb")))
     rows = _owned(snapshots).join(mem, "appid", "left")
     return _per_group(rows, "memory_gb")
 
@@ -214,7 +204,6 @@ def monthly_genre_hours(snapshots: DataFrame, docs: DataFrame) -> DataFrame:
     Gains are the positive minute changes between consecutive captures, each counted in
     the month of the capture that saw it, under every label of the game's current document.
     """
-    from ludoteca.functions.time import utc_date
     from ludoteca.plans.usage import playtime_deltas
     gains = (playtime_deltas(snapshots).filter(F.col("minutes_delta") > 0)
              .select("account_id", "appid", "minutes_delta",
@@ -226,3 +215,41 @@ def monthly_genre_hours(snapshots: DataFrame, docs: DataFrame) -> DataFrame:
                  F.countDistinct("appid").alias("games"))
             .select("month", "genre", hours_from_minutes("_m").alias("hours_gained"),
                     "players", "games"))
+
+
+def acquisition_spend(snapshots: DataFrame, docs: DataFrame, quotes: DataFrame) -> DataFrame:
+    """What each newly acquired game cost: the price in force when it was first seen, at that day's rate.
+
+    minutes are those of the account's latest capture holding the game.
+    """
+    prices = catalog_history_scd2(docs).select(
+        F.col("steam_appid").alias("_game"), "valid_from", "valid_to", "is_free", "currency",
+        F.col("final").alias("price_minor"), "discount_percent")
+    in_force = ((F.col("appid") == F.col("_game")) & (F.col("first_seen") >= F.col("valid_from"))
+                & (F.col("valid_to").isNull() | (F.col("first_seen") < F.col("valid_to"))))
+    rates = day_replies(quotes).select("currency", F.col("day").alias("_day"), "rate")
+    bought = (acquired_games(snapshots).join(prices, in_force, "left")
+              .withColumn("_day", utc_date("first_seen")).join(rates, ["currency", "_day"], "left"))
+    price = F.when(F.col("currency").isNotNull(), minor_to_major("price_minor"))
+    return bought.select(
+        "account_id", "appid", "first_seen", "currency", "price_minor", "discount_percent",
+        convert_currency(price, F.coalesce("rate", F.lit(FALLBACK_RATE)), "is_free").alias("price_brl"), "minutes")
+
+
+def genre_worth_buying(snapshots: DataFrame, docs: DataFrame, quotes: DataFrame,
+                       day=DEFAULT_RATE_DAY) -> DataFrame:
+    """Per genre label: paid copies in all libraries, those unplayed, their cost and the cost per hour.
+
+    Copies are summed per game before prices and labels are joined, so those joins are as small
+    as the catalog.
+    """
+    copies = (_owned(snapshots).groupBy("account_id", "appid").agg(F.max("playtime_forever").alias("_m"))
+              .groupBy("appid").agg(F.count("*").alias("copies"), F.sum("_m").alias("_m"),
+                                    F.count_if(F.coalesce("_m", F.lit(0)) == 0).alias("unplayed")))
+    paid = brl_prices(docs, quotes, day).filter((F.col("price_brl") > 0) & ~F.coalesce("is_free", F.lit(False)))
+    cost = F.sum(F.col("price_brl") * F.col("copies").cast("decimal(10,0)")).cast("double")
+    hours = F.coalesce(F.sum("_m"), F.lit(0)) / 60
+    return (copies.join(paid, "appid").join(_genre_labels(docs), "appid").groupBy("genre")
+            .agg(F.sum("copies").alias("copies"), F.sum("unplayed").alias("unplayed"),
+                 cost.alias("cost_brl"), hours.alias("hours"))
+            .withColumn("brl_per_hour", F.col("cost_brl") / F.nullif("hours", F.lit(0.0))))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ludoteca.functions.time import (capture_time, days_since, hours_from_minutes, percent,
                                      utc_date)
+from ludoteca.session import checkpointed
 
 COUNTERS = ("playtime_forever", "playtime_windows_forever", "playtime_mac_forever",
             "playtime_linux_forever", "playtime_deck_forever", "rtime_last_played",
@@ -227,6 +228,19 @@ def new_acquisitions(snapshots: DataFrame) -> DataFrame:
             .select("account_id", "appid", "first_seen", "prev_capture", "minutes"))
 
 
+def acquired_games(snapshots: DataFrame) -> DataFrame:
+    """(account_id, appid, first_seen, minutes) of games first seen after an account's first capture.
+
+    minutes are those of the latest capture holding the game.
+    """
+    games = (_game_captures(snapshots).groupBy("account_id", "appid")
+             .agg(F.min("captured_at").alias("first_seen"),
+                  F.max_by("playtime_forever", _last_order()).alias("minutes")))
+    started = (with_capture(snapshots.select("account_id", "snapshot_file").distinct())
+               .groupBy("account_id").agg(F.min("captured_at").alias("_started")))
+    return games.join(started, "account_id").filter(F.col("first_seen") > F.col("_started")).drop("_started")
+
+
 def dropped_games(snapshots: DataFrame) -> DataFrame:
     """Games held by an earlier capture of an account but missing from its latest one."""
     g = _game_captures(snapshots)
@@ -425,3 +439,39 @@ def co_owned_games(snapshots: DataFrame, min_owners: int = 20) -> DataFrame:
     pairs = pair_counts(cur, "account_id", "appid", min_owners)
     return pairs.select(F.col("item_a").alias("appid_a"), F.col("item_b").alias("appid_b"),
                         F.col("n").alias("owners"))
+
+
+def game_recommendations(snapshots: DataFrame, min_shared: int = 5, neighbours: int = 50, k: int = 10) -> DataFrame:
+    """For each account, the `k` games it doesn't own that best fit its library.
+
+    Two games are alike by the accounts owning both, over the root of the product of their owners;
+    a game's neighbours are the `neighbours` games most like it. A game's score for an account is
+    its likeness summed over the owned games that it is a neighbour of. Likeness is kept in
+    millionths, so sums are exact and ties go to the smaller id.
+    """
+    from ludoteca.operators.cooccurrence import pair_counts
+    owned = checkpointed(current_library(snapshots).filter(F.col("appid").isNotNull())
+                         .select("account_id", "appid").distinct())
+    owners = owned.groupBy("appid").agg(F.count("*").alias("n"))
+    pairs = (pair_counts(owned, "account_id", "appid", min_shared)
+             .join(owners.select(F.col("appid").alias("item_a"), F.col("n").alias("_a")), "item_a")
+             .join(owners.select(F.col("appid").alias("item_b"), F.col("n").alias("_b")), "item_b"))
+    likeness = F.round(F.round(F.col("n") / F.sqrt(F.col("_a") * F.col("_b")), 6) * 1_000_000).cast("long")
+    alike = pairs.select(likeness.alias("likeness"), F.explode(F.array(
+        F.struct(F.col("item_a").alias("appid"), F.col("item_b").alias("other")),
+        F.struct(F.col("item_b").alias("appid"), F.col("item_a").alias("other")))).alias("_p"))
+    closest = Window.partitionBy("appid").orderBy(F.desc("likeness"), "other")
+    near = (alike.select("_p.*", "likeness").withColumn("_n", F.row_number().over(closest))
+            .filter(F.col("_n") <= neighbours)
+            .groupBy("appid").agg(F.collect_list(F.struct("other", "likeness")).alias("_near")))
+    # An owned game is a candidate without a likeness, which rules it out in the same aggregate.
+    fits = (owned.join(near, "appid", "left")
+            .select("account_id", F.explode(F.concat(
+                F.array(F.struct(F.col("appid").alias("other"), F.lit(None).cast("long").alias("likeness"))),
+                F.coalesce("_near", F.array()))).alias("_c"))
+            .groupBy("account_id", F.col("_c.other").alias("appid"))
+            .agg(F.sum("_c.likeness").alias("_score"), F.max(F.col("_c.likeness").isNull()).alias("_owned"))
+            .filter(~F.col("_owned")))
+    best = Window.partitionBy("account_id").orderBy(F.desc("_score"), "appid")
+    return (fits.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+            .select("account_id", "rank", "appid", (F.col("_score") / 1_000_000).alias("score")))

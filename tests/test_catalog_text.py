@@ -79,3 +79,26 @@ def test_page_text(spark, root):
             duckdb_rows("SELECT page_id, html FROM pages", root)[1]}
     got = {r.page_id: squash(r.text) for r in jobs.html_to_text_pages(spark, root).collect()}
     assert got == want
+
+
+def gigabytes(text):
+    found = re.match(r"\s*(\d+(?:\.\d+)?)\s*(GB|MB)", text or "", re.IGNORECASE)
+    return found and float(found[1]) / (1 if found[2].upper() == "GB" else 1024)
+
+
+@pytest.mark.parametrize("memory, storage", [(8, 50), (4, 10)])
+def test_games_for_pc(spark, root, memory, storage):
+    want = {}
+    for sid, minimum, recommended, missing in duckdb_rows(CURRENT, root)[1]:
+        low, high = (item_fields(None if missing else html) for html in (minimum, recommended))
+        needs = [gigabytes(fields[label]) for fields in (low, high) for label in ("Memory", "Storage")]
+        has = [memory, storage]
+        if any(need is not None and need > have for need, have in zip(needs[:2], has)):
+            fit = "no"
+        elif all(need is not None and need <= have for need, have in zip(needs[2:], has)):
+            fit = "well"
+        else:
+            fit = "unknown" if None in needs[:2] else "runs"
+        want[sid] = (*needs, fit)
+    got = {r.steam_appid: tuple(r)[2:] for r in jobs.games_for_pc(spark, root, memory, storage).collect()}
+    assert got == want and len({fit for *_, fit in got.values()}) > 1
