@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ludoteca.llm.exact_duplicates import exact_duplicates
 from ludoteca.llm.jobs import GOOD
@@ -17,6 +18,7 @@ from ludoteca.llm.mixing import mix_sources
 from ludoteca.llm.near_duplicates import near_duplicates
 from ludoteca.llm.packing import pack_batches
 from ludoteca.llm.quality import learn_quality, score_quality
+from ludoteca.llm.skew import free_name
 from ludoteca.session import checkpoint_dir
 
 
@@ -29,7 +31,8 @@ def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality classifier, trained on the labels, doesn't reject."""
     model = learn_quality(docs, spark.read.parquet(f"{root.rstrip('/')}/labels.parquet"))
-    return score_quality(docs, model, score_col="_quality").filter(f"_quality >= {GOOD}").select(*docs.columns)
+    score = free_name(docs, "quality")
+    return score_quality(docs, model, score_col=score).filter(F.col(score) >= GOOD).select(*docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
