@@ -1,8 +1,8 @@
 """Personal data in texts, with built-in functions only.
 
 Regular expressions propose spans, validators confirm them (the Luhn sum for card numbers,
-remainder 97 for bank accounts, value ranges for network addresses), and words close by raise
-or lower a span's score.
+remainder 97 for bank accounts, value ranges for network addresses), and words before and after
+a span raise or lower its score.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from ludoteca.llm.spans import span_digest
 
 #: Code points on either side of a span that are searched for context words.
 NEARBY = 60
+#: Words near numbers and addresses that are nobody's, and what they take off a score.
+DOUBTFUL, DOUBT = "version|release|example|sample|isbn|order|invoice", 0.2
 
 
 def _digits(found: Column) -> Column:
@@ -89,17 +91,25 @@ def _matches(text: Column, order: int, kind: Kind) -> Column:
     """Confirmed spans of one kind; `text` must hold no characters 1 and 2."""
     # Matches are marked in place, so the pieces alternate between text outside and inside them.
     pieces = F.split(F.regexp_replace(text, f"({kind.pattern})", "\x01$1\x02"), "[\x01\x02]")
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.lit(False).alias("inside"),
-                     F.array().cast("array<struct<start:int,before:string,found:string>>").alias("spans"))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.lit(None).cast("string").alias("found"),
+                     F.lit(False).alias("inside"),
+                     F.array().cast("array<struct<start:int,context:string,found:string>>").alias("spans"))
 
     def walk(state: Column, piece: Column) -> Column:
-        span = F.struct(state["at"].alias("start"), state["before"].alias("before"), piece.alias("found"))
-        return F.struct((state["at"] + F.length(piece)).alias("at"), F.substring(piece, -NEARBY, NEARBY).alias("before"),
-                        (~state["inside"]).alias("inside"),
-                        F.when(state["inside"], F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
+        # A match waits in `found` for the text after it, which belongs to its context.
+        span = F.struct((state["at"] - F.length(state["found"])).alias("start"),
+                        F.concat(state["before"], F.lit(" "), F.substring(piece, 1, NEARBY)).alias("context"),
+                        state["found"].alias("found"))
+        return F.struct((state["at"] + F.length(piece)).alias("at"),
+                        F.when(state["inside"], state["before"]).otherwise(F.substring(piece, -NEARBY, NEARBY)).alias("before"),
+                        F.when(state["inside"], piece).alias("found"), (~state["inside"]).alias("inside"),
+                        F.when(state["found"].isNotNull(), F.array_append(state["spans"], span))
+                        .otherwise(state["spans"]).alias("spans"))
 
     def scored(span: Column) -> Column:
-        score = F.lit(kind.base_score) + F.when(F.lower(span["before"]).rlike(kind.context), 0.1).otherwise(0.0)
+        context = F.lower(span["context"])
+        score = (F.lit(kind.base_score) + F.when(context.rlike(kind.context), 0.1).otherwise(0.0)
+                 - F.when(context.rlike(DOUBTFUL), DOUBT).otherwise(0.0))
         return F.struct(span["start"].alias("start"), F.lit(order).alias("order"),
                         (span["start"] + F.length(span["found"])).alias("end"), F.round(score, 2).alias("score"))
 
