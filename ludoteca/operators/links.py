@@ -2,8 +2,8 @@
 
 Walkers advance one link per round through an equi-join with the link table, so
 the work per round is proportional to the walks still open, and no walk is ever
-gathered into one task. Lineage is cut through the cluster's checkpoint folder
-every few rounds.
+gathered into one task. Each round is stored in the shared checkpoint folder and read by
+the next, so none is computed twice.
 """
 
 from __future__ import annotations
@@ -11,18 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 4
-
-
-def _has_checkpoint_dir(df: DataFrame) -> bool:
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        return True
-    path = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-    if path:
-        sc.setCheckpointDir(path)
-        return True
-    return False
+from ludoteca.session import checkpointed
 
 
 def follow_links(links: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -32,16 +21,15 @@ def follow_links(links: DataFrame, src: str = "src", dst: str = "dst") -> DataFr
     terminal_appid is NULL and hops counts the links followed up to the repeat.
     `links` must hold at most one link per source id.
     """
-    edges = links.select(F.col(src).alias("_from"), F.col(dst).alias("_to"))
+    edges = checkpointed(links.select(F.col(src).alias("_from"), F.col(dst).alias("_to")))
     start = edges.select(F.col("_from").alias("appid"), F.col("_to").alias("cur"),
                          F.lit(1).alias("hops"), F.array("_from", "_to").alias("path"))
     finished = start.filter(F.col("appid") == F.col("cur")).select(
         "appid", F.lit(None).cast(edges.schema["_to"].dataType).alias("terminal_appid"),
         F.col("hops").cast("int"))
     walk = start.filter(F.col("appid") != F.col("cur"))
-    rounds = 0
-    while True:
-        step = walk.join(edges, walk["cur"] == edges["_from"], "left")
+    while not walk.isEmpty():
+        step = checkpointed(walk.join(edges, walk["cur"] == edges["_from"], "left"))
         ends = step.filter(F.col("_to").isNull()).select(
             "appid", F.col("cur").alias("terminal_appid"), F.col("hops").cast("int"))
         loops = step.filter(F.col("_to").isNotNull() & F.array_contains("path", F.col("_to"))) \
@@ -52,9 +40,4 @@ def follow_links(links: DataFrame, src: str = "src", dst: str = "dst") -> DataFr
         walk = step.filter(F.col("_to").isNotNull() & ~F.array_contains("path", F.col("_to"))) \
             .select("appid", F.col("_to").alias("cur"), (F.col("hops") + 1).alias("hops"),
                     F.concat("path", F.array("_to")).alias("path"))
-        rounds += 1
-        if rounds % CHECKPOINT_EVERY == 0 and _has_checkpoint_dir(walk):
-            walk = walk.checkpoint(eager=True)
-            finished = finished.checkpoint(eager=True)
-        if walk.isEmpty():
-            return finished
+    return finished

@@ -329,13 +329,17 @@ def price_parse_check(docs: DataFrame) -> DataFrame:
 
 def duplicate_document_versions(docs: DataFrame) -> DataFrame:
     """Per requested id: rows, versions, exact re-ingests, distinct contents, failures."""
-    per_row = docs.groupBy(*docs.columns).agg(F.count("*").alias("_c"))
-    sid = F.col("data.steam_appid")
+    # Documents are compared by a hash of all their fields, so none is shuffled.
+    content = F.md5(F.to_json("data", {"ignoreNullFields": "false"}))
+    others = [c for c in docs.columns if c != "data"]
+    per_row = (docs.select(*others, F.col("data.steam_appid").alias("_id"), content.alias("_content"))
+               .groupBy(*others, "_id", "_content").agg(F.count("*").alias("_c")))
+    sid = F.col("_id")
     return (per_row.groupBy("requested_appid")
             .agg(F.sum("_c").alias("rows"),
                  F.countDistinct("fetched_at").alias("versions"),
                  (F.sum("_c") - F.count("*")).alias("exact_copies"),
-                 F.countDistinct(F.struct("success", "data")).alias("contents"),
+                 F.countDistinct(F.struct("success", "_content")).alias("contents"),
                  F.countDistinct(F.when(~F.col("success"), F.col("fetched_at")))
                  .alias("failures"),
                  F.coalesce(F.max(F.col("success") & sid.isNotNull()
