@@ -1,16 +1,19 @@
 """Main text of web pages by deducing each host's page template.
 
-Pages of one host are filled-in copies of a few templates. Tokens (elements, and texts outside
-articles) that occur equally often on exactly the same pages belong to one part of a template.
-These classes nest: their elements frame the slots that a page fills, and texts in a class with
-elements are the template's own words. What remains in the article's slots is the main text.
+Pages of one host are filled-in copies of a few templates. Tokens (elements and texts) that occur
+equally often on exactly the same pages belong to one part of a template. These classes nest: their
+elements frame the slots that a page fills, and a text inside or beside an element of its own class is
+the template's. What remains in the slots, those of the article if there is one, is the main text.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import groupby
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -21,7 +24,7 @@ from ludoteca.functions.html import read_markup
 from ludoteca.llm.skew import lookup_join
 from ludoteca.session import checkpointed
 
-#: Pages that must share a text before it can be the template's.
+#: Pages with different texts that must share a token before it can be the template's.
 TEMPLATE_PAGES = 3
 
 _ARTICLE = {"article", "main"}
@@ -33,61 +36,82 @@ _ENDED_BY = {**dict.fromkeys(_BLOCKS - {"html", "body"}, {"p"}), "li": {"li", "p
              "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
 #: Elements that hold others and keep them from ending ones further out.
 _FENCES = set("article aside blockquote body div dl footer form header main nav ol section table td th ul".split())
-_NOT_TEXT = set("""aside audio button canvas dialog footer form head iframe input label math menu nav noscript object script
+_NOT_TEXT = set("""aside audio button canvas dialog footer form head iframe input label menu nav noscript object script
 select style svg template textarea title video""".split())
+#: Elements whose ids name their subject.
+_SECTIONS = set("section h1 h2 h3 h4 h5 h6".split())
 #: Words in a class, id or role that mark menus, notices, adverts and comments.
 _NOT_TEXT_NAMES = set("""ad ads advert advertisement adverts adsense alert banner breadcrumb breadcrumbs comment comments complementary
 consent contentinfo cookie cookies dialog disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice
 notification overlay pager pagination popup promo promoted promotion recommended related replies respond search share sharing
 sidebar signup skip social sponsor sponsored subscribe subscription toolbar topbar widget""".split())
+_COMMENTS = {"comment", "comments", "disqus", "replies", "respond"}
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-def _names(attributes: list[tuple[str, str | None]]) -> str:
+def _names(attributes: list[tuple[str, str | None]], of: tuple[str, ...] = ("class", "id", "role")) -> str:
     """The words of an element's class, id and role."""
-    values = " ".join(value or "" for name, value in attributes if name in ("class", "id", "role"))
+    values = " ".join(value or "" for name, value in attributes if name in of)
     return " ".join(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", values).lower()))
 
 
+class Element(NamedTuple):
+    """An element of a page; `above` is the number of the one around it."""
+
+    tag: str
+    path: str  # the names from the root to the element
+    above: int
+    aside: bool  # whether its tag or a hiding attribute sets it apart from main text
+    named: str  # its own name, if a word in it tells of a menu, notice, advert or comments
+    comments: int  # how many elements for comments it is in
+
+
 class Page(HTMLParser):
     """The elements of a page and its texts, block by block.
 
-    `elements` counts each path of elements; `texts` lists (path, block, text), where a path is the names
-    from the root to the element. Texts in parts that are never main text are left out.
+    `texts` lists (element, block, text), where an element is its place in `elements`.
     """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = [("", "", False)]  # name, path, whether its text is left out
-        self.elements: dict[str, int] = {}
-        self.texts: list[tuple[str, int, str]] = []
+        self.elements = [Element("", "", 0, False, "", 0)]
+        self.open = [0]
+        self.texts: list[tuple[int, int, str]] = []
         self.block = 0
         read_markup(self, html)
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         ended = _ENDED_BY.get(tag, ())
         for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k][0] in ended:
+            name = self.elements[self.open[k]].tag
+            if name in ended:
                 del self.open[k:]
                 break
-            if self.open[k][0] in _FENCES:
+            if name in _FENCES:
                 break
         self.block += tag in _BLOCKS
         if tag in _VOID:
             if tag == "br":
                 self.handle_data(" ")
             return
-        _, above, left_out = self.open[-1]
-        names = _names(attributes)
-        path = f"{above}/{tag}" + (f".{names}" if names else "")
-        if not left_out:
+        above = self.elements[self.open[-1]]
+        aside, named, comments, names = tag in _NOT_TEXT, "", above.comments, ""
+        if tag == "header":
+            aside = not any(self.elements[k].tag in _ARTICLE for k in self.open)
+        if attributes:
             given = dict(attributes)
-            in_article = any(name in _ARTICLE for name, _, _ in self.open)
-            left_out = (tag in _NOT_TEXT or tag == "header" and not in_article or "hidden" in given
-                        or given.get("aria-hidden") == "true" or bool(_HIDDEN.search(given.get("style") or ""))
-                        or tag not in _ARTICLE | {"html", "body"} and not _NOT_TEXT_NAMES.isdisjoint(names.split()))
-            self.elements[path] = self.elements.get(path, 0) + 1
-        self.open.append((tag, path, left_out))
+            names = _names(attributes)
+            aside = (aside or "hidden" in given or given.get("aria-hidden") == "true"
+                     or bool(_HIDDEN.search(given.get("style") or "")))
+            telling = set(names.split())
+            if tag in _SECTIONS or "section" in telling:
+                telling = set(_names(attributes, ("class", "role")).split())
+            if tag not in _ARTICLE | {"html", "body"} and not _NOT_TEXT_NAMES.isdisjoint(telling):
+                named = f"{tag}.{names}"
+                comments += not _COMMENTS.isdisjoint(telling)
+        path = f"{above.path}/{tag}" + (f".{names}" if names else "")
+        self.elements.append(Element(tag, path, self.open[-1], aside, named, comments))
+        self.open.append(len(self.elements) - 1)
 
     def handle_startendtag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attributes)  # in HTML the slash means nothing
@@ -95,59 +119,87 @@ class Page(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         self.block += tag in _BLOCKS
         for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k][0] == tag:
+            if self.elements[self.open[k]].tag == tag:
                 del self.open[k:]
                 return
 
     def handle_data(self, data: str) -> None:
-        _, path, left_out = self.open[-1]
-        if not left_out:
-            self.texts.append((path, self.block, data))
-
-    def articles(self) -> list[str]:
-        """Paths of the elements that hold articles, the outermost ones."""
-        return [path for path in self.elements if re.search(r"/(article|main)(\.[^/]*)?\Z", path)]
-
-    def blocks(self, inside: list[str] | None = None) -> list[tuple[str, str]]:
-        """(path, text) of every block with text, white space made single; `inside`: only below these paths."""
-        found: list[list] = []
-        for path, block, text in self.texts:
-            if inside is None or any(path == top or path.startswith(top + "/") for top in inside):
-                if not found or found[-1][0] != block:
-                    found.append([block, path, []])
-                found[-1][2].append(text)
-        joined = [(path, " ".join("".join(parts).split())) for _, path, parts in found]
-        return [(path, text) for path, text in joined if text]
-
-
-def _mark(path: str, text: str) -> int:
-    return xxhash.xxh64_intdigest(f"{path}\n{text}") - (1 << 63)
-
-
-def page_tokens(html: str) -> list[tuple[str, int, int]]:
-    """(element path or "", mark of a text or 0, occurrences) of a page's tokens."""
+        if self.elements[self.open[-1]].tag not in ("script", "style", "title"):
+            self.texts.append((self.open[-1], self.block, data))
+
+    def _around_main_text(self) -> set[int]:
+        """The elements around the page's article, or else those around most of its text."""
+        size = [0] * len(self.elements)
+        for k, _, text in self.texts:
+            size[k] += len(text.strip())
+        for k in range(len(size) - 1, 0, -1):
+            size[self.elements[k].above] += size[k]
+        for tag in ("article", "main"):
+            # Each comment may be an article too, but is in more elements for comments than the page's own.
+            found = [k for k, e in enumerate(self.elements) if e.tag == tag and size[k]]
+            if found:
+                at, around = max(found, key=lambda k: (-self.elements[k].comments, size[k])), set()
+                while at:
+                    around.add(at)
+                    at = self.elements[at].above
+                return around
+        return {k for k, e in enumerate(self.elements)
+                if 2 * size[k] > size[0] and not e.comments and (e.tag == "form" or e.tag not in _NOT_TEXT)}
+
+    def blocks(self, boilerplate: set[str] | None = None) -> list[tuple[str, int, str]]:
+        """(path, mark, text) of every block of main text, white space made single.
+
+        Blocks are those in articles, or else in main elements, or else all. `boilerplate` has the names
+        that the host's template confirms; None takes every telling name. A mark stands for
+        the path and whole text of a block, parts that are left out included.
+        """
+        around = self._around_main_text()
+        out, inside = [False], [0]
+        for k, e in enumerate(self.elements[1:], 1):
+            apart = e.aside or bool(e.named) and (boilerplate is None or e.named in boilerplate)
+            out.append(out[e.above] or apart and k not in around)
+            inside.append(2 if e.tag == "article" else max(inside[e.above], int(e.tag == "main")))
+        found = []
+        for _, group in groupby(self.texts, lambda text: text[1]):
+            parts = list(group)
+            shown = [(k, text) for k, _, text in parts if not out[k]]
+            text = " ".join("".join(text for _, text in shown).split())
+            if text:
+                path = self.elements[parts[0][0]].path
+                whole = text if len(shown) == len(parts) else " ".join("".join(text for *_, text in parts).split())
+                found.append((inside[shown[0][0]], path, xxhash.xxh64_intdigest(f"{path}\n{whole}") - (1 << 63), text))
+        level = max((block[0] for block in found), default=0)
+        return [block[1:] for block in found if block[0] == level]
+
+
+def page_tokens(html: str) -> list[tuple[str, int, int, int | None]]:
+    """(element, mark of a text or 0, occurrences, hash of the page's main text) of a page's tokens.
+
+    Elements are paths, which begin with a slash, and telling names; "" stands for the page. Paths
+    have no hash.
+    """
     page = Page(html)
-    tokens = [(path, 0, n) for path, n in page.elements.items()]
-    texts: dict[int, int] = {}
-    if not page.articles():
-        for path, text in page.blocks():
-            texts[_mark(path, text)] = texts.get(_mark(path, text), 0) + 1
-    return tokens + [("", mark, n) for mark, n in texts.items()]
+    blocks = page.blocks(set())
+    whole = xxhash.xxh64_intdigest("\n".join(text for *_, text in blocks)) - (1 << 63)
+    tokens = [(path, 0, n, None) for path, n in Counter(e.path for e in page.elements[1:]).items()]
+    tokens += [(name, 0, 1, whole) for name in {"", *(e.named for e in page.elements)}]
+    if any(e.tag in _ARTICLE for e in page.elements):
+        return tokens
+    return tokens + [(*text, n, whole) for text, n in Counter(block[:2] for block in blocks).items()]
 
 
-def fill_of(html: str, articles: list[str], template_texts: set[int]) -> str:
-    """What a page puts into the slots of its template: its articles, or else all texts that are its own."""
-    page = Page(html)
-    inner = [path for path in articles if path.rpartition("/")[2].startswith("article")]
-    blocks = page.blocks(inner) or page.blocks(articles)
-    if not blocks:
-        blocks = page.blocks()
-        blocks = [b for b in blocks if _mark(*b) not in template_texts] or blocks
-    return "\n".join(text for _, text in blocks)
+def fill_of(html: str, boilerplate: set[str] | None, template_texts: set[int]) -> str:
+    """What a page puts into the slots of its template, those of its articles if it has any."""
+    blocks = Page(html).blocks(boilerplate)
+    own = [text for _, mark, text in blocks if mark not in template_texts]
+    return "\n".join(own or [text for *_, text in blocks])
 
 
 def _templates(pages: DataFrame) -> DataFrame:
-    """(host, articles, texts): per host the paths of article elements and the marks of template texts."""
+    """(host, names, texts): per host the names of boilerplate elements and the marks of template texts.
+
+    `names` is NULL for hosts with too few pages to tell.
+    """
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,31 +209,40 @@ def _templates(pages: DataFrame) -> DataFrame:
                         for token in page_tokens(html)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([row[k] for row in rows], kind) for k, kind in
-                     enumerate((pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()))],
-                    names=["host", "page", "element", "mark", "n"])
-
-    # A token's occurrence vector is kept as one number, so a host of any size is summed in every task.
-    vectors = (pages.mapInArrow(tokens, "host string, page long, element string, mark long, n long")
-               .groupBy("host", "element", "mark")
-               .agg(F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("pages")))
-    classes = (vectors.groupBy("host", "vector").agg(
-        F.max("pages").alias("pages"),
-        F.collect_set(F.when(F.col("mark") == 0, F.col("element"))).alias("elements"),
-        F.collect_set(F.when(F.col("mark") != 0, F.col("mark"))).alias("marks")))
-    article = F.filter("elements", lambda path: path.rlike(r"/(article|main)(\.[^/]*)?$"))
-    own = F.when((F.col("pages") >= TEMPLATE_PAGES) & (F.size("elements") > 0), F.col("marks"))
+                     enumerate((pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64()))],
+                    names=["host", "page", "element", "mark", "n", "whole"])
+
+    # A token's occurrence vector is kept as one number, and copies of a page count once, so a host of
+    # any size is summed in every task.
+    token = ["host", "element", "mark"]
+    vectors = (pages.mapInArrow(tokens, "host string, page long, element string, mark long, n long, whole long")
+               .groupBy(*token, "whole").agg(F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("pages"))
+               .groupBy(*token).agg(F.bit_xor("vector").alias("vector"),
+                                    F.when(F.count("whole") > 0, F.count("whole")).otherwise(F.sum("pages")).alias("pages"))
+               .filter(F.col("pages") >= TEMPLATE_PAGES))
+    is_text, is_path = F.col("mark") != 0, F.col("element").startswith("/")
+    classes = vectors.groupBy("host", "vector").agg(
+        F.max(F.col("element") == "").alias("enough"),
+        F.collect_set(F.when(~is_text & ~is_path, F.col("element"))).alias("names"),
+        F.collect_set(F.when(~is_text & is_path, F.col("element"))).alias("paths"),
+        F.collect_set(F.when(is_text, F.struct("element", "mark"))).alias("texts"))
+    # A text belongs to the template part that an element of its class opens, around it or beside it.
+    framed = F.filter("texts", lambda text: F.exists("paths", lambda path: text["element"].startswith(
+        F.regexp_replace(path, "[^/]*$", ""))))
     return classes.groupBy("host").agg(
-        F.array_distinct(F.flatten(F.collect_set(article))).alias("articles"),
-        F.flatten(F.collect_set(own)).alias("texts"))
+        F.when(F.max("enough"), F.flatten(F.collect_list("names"))).alias("names"),
+        F.flatten(F.collect_list(framed["mark"])).alias("texts"))
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """(id_col, url_col, text) for every page: its article, one line per block.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles, hidden parts and reader
-    comments are left out; nothing else is. Character references are decoded and white space
-    inside a block is one space. Without an article element, a page's text is all that its host's template
-    does not repeat. A NULL or empty page has an empty text; pages without a host share one
+    comments are left out; nothing else is.
+    An element around the article always stays, and one that only its name sets apart goes if several
+    pages of the host have it, or the host has too few to tell. Character references are decoded and white
+    space inside a block is one space. Without an article element, a page's text is all that its host's
+    template does not repeat; a page with nothing else keeps the template's texts. A NULL or empty page has an empty text; pages without a host share one
     template; repeated rows are treated alike.
     """
     host = F.lower(F.regexp_extract(F.coalesce(url_col, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
@@ -192,8 +253,9 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = (batch[c].to_pylist() for c in ("html", "articles", "texts"))
-            texts = [fill_of(html, articles or [], set(marks or ())) for html, articles, marks in zip(*columns)]
+            columns = (batch[c].to_pylist() for c in ("html", "names", "texts"))
+            texts = [fill_of(html, None if names is None else set(names), set(marks or ()))
+                     for html, names, marks in zip(*columns)]
             yield pa.RecordBatch.from_arrays([batch["id"], batch["url"], pa.array(texts, pa.string())], names=["id", "url", "text"])
 
     schema = f"id {rows.schema['id'].dataType.simpleString()}, url string, text string"
