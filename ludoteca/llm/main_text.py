@@ -183,8 +183,6 @@ def page_tokens(html: str) -> list[tuple[str, int, int, int | None]]:
     whole = xxhash.xxh64_intdigest("\n".join(text for *_, text in blocks)) - (1 << 63)
     tokens = [(path, 0, n, None) for path, n in Counter(e.path for e in page.elements[1:]).items()]
     tokens += [(name, 0, 1, whole) for name in {"", *(e.named for e in page.elements)}]
-    if any(e.tag in _ARTICLE for e in page.elements):
-        return tokens
     return tokens + [(*text, n, whole) for text, n in Counter(block[:2] for block in blocks).items()]
 
 
@@ -237,8 +235,8 @@ def _templates(pages: DataFrame) -> DataFrame:
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """(id_col, url_col, text) for every page: its article, one line per block.
 
-    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles, hidden parts and reader
-    comments are left out; nothing else is.
+    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles, hidden parts, reader
+    comments and texts that the host's template repeats are left out, also inside articles; nothing else is.
     An element around the article always stays, and one that only its name sets apart goes if several
     pages of the host have it, or the host has too few to tell. Character references are decoded and white
     space inside a block is one space. Without an article element, a page's text is all that its host's
