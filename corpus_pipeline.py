@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludoteca.llm.exact_duplicates import exact_duplicates
-from ludoteca.llm.jobs import GOOD
+from ludoteca.llm.jobs import GOOD, pack_by_tokens
 from ludoteca.llm.mixing import mix_sources
 from ludoteca.llm.near_duplicates import near_duplicates
-from ludoteca.llm.packing import pack_batches
 from ludoteca.llm.quality import learn_quality, score_quality
 from ludoteca.llm.skew import free_name
 from ludoteca.session import checkpoint_dir
@@ -52,7 +51,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents with the batch that each belongs to."""
-    return pack_batches(docs)
+    return pack_by_tokens(docs)
 
 
 STAGES = [
