@@ -62,13 +62,13 @@ def best_boundaries(lengths: np.ndarray, counts: np.ndarray, totals: np.ndarray,
 
 
 def pack_batches(docs: DataFrame, length: Column | None = None, id_col: str = "doc_id", text_col: str = "text",
-                 budget: int = 16_384, buckets: int = 16) -> DataFrame:
+                 budget: int = 16_384, buckets: int = 16, copy: Column | None = None) -> DataFrame:
     """`docs` with n_tokens, padded_length, batch and slot, one row for each row given.
 
     Rows of one (padded_length, batch) form a batch: at most budget / padded_length documents, each
     padded to that length. A document longer than the budget is a batch of its own; nothing is cut
     or left out. `length` is a column expression for a document's tokens, its words unless given;
-    NULL counts as 0. Only the last batch of a bucket may have free slots. Repeated rows take a
+    NULL counts as 0. `copy` tells rows of equal id and text apart, which else stand side by side. Only the last batch of a bucket may have free slots. Repeated rows take a
     slot each. Names taken by columns of `docs` get an underscore added.
     """
     size, padded, batch, slot = (free_name(docs, x) for x in ("n_tokens", "padded_length", "batch", "slot"))
@@ -87,7 +87,7 @@ def pack_batches(docs: DataFrame, length: Column | None = None, id_col: str = "d
         upper = F.when(F.col(size) <= bound, F.lit(bound).cast("long")).otherwise(upper)
         shards = F.when(F.col(padded) == bound, F.lit(count)).otherwise(shards)
     rows = (docs.withColumn(size, length).withColumn(padded, upper)
-            .withColumn(order, F.xxhash64(id_col, text_col)).withColumn(shard, F.coalesce(F.pmod(order, shards), F.lit(0))))
+            .withColumn(order, F.xxhash64(id_col, text_col, *([] if copy is None else [copy]))).withColumn(shard, F.coalesce(F.pmod(order, shards), F.lit(0))))
     earlier = Window.partitionBy(padded).orderBy(shard).rowsBetween(Window.unboundedPreceding, -1)
     starts = (rows.groupBy(padded, shard).agg(F.count("*").alias(before))
               .withColumn(before, F.coalesce(F.sum(before).over(earlier), F.lit(0))))

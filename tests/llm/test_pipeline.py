@@ -68,13 +68,15 @@ def test_each_stage_does_its_part(spark, root):
     assert ids(stages["batches"](spark, mixed, root)) == ids(mixed)
 
 
-def test_batches_hold_tokens_(spark):
+def test_batches_hold_tokens_and_spread_copies(spark):
     rng = random.Random(6)
     rows = [(k, text(rng, 60)) for k in range(100) for _ in range(20)] + [(1000 + k, "書く" * 3000) for k in range(9)]
     packed = dict(corpus_pipeline.STAGES)["batches"](spark, spark.createDataFrame(rows, "doc_id long, text string"), "").toPandas()
     assert len(packed) == len(rows) and (packed[packed["doc_id"] >= 1000]["n_tokens"] >= 3000).all()
     sizes = packed.groupby(["padded_length", "batch"]).size().reset_index(name="n")
     assert ((sizes["n"] * sizes["padded_length"] <= 16_384) | (sizes["n"] == 1)).all()
+    copies = packed[packed["doc_id"] < 100].drop_duplicates(["doc_id", "padded_length", "batch"])
+    assert copies.groupby("doc_id").size().mean() > 5
 
 
 def test_whole_run(spark, root):
