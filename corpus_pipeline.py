@@ -22,8 +22,8 @@ from ludoteca.session import checkpoint_dir
 
 
 def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """One row of `docs` for each id that `verdicts` keeps, and all rows without an id."""
-    known = docs.join(verdicts.filter("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """The rows of `docs` whose id `verdicts` keeps, once for each id and text, and all rows without an id."""
+    known = docs.join(verdicts.filter("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return known.select(*docs.columns).unionByName(docs.filter("doc_id is null"))
 
 

@@ -68,6 +68,12 @@ def test_each_stage_does_its_part(spark, root):
     assert ids(stages["batches"](spark, mixed, root)) == ids(mixed)
 
 
+def test_different_texts_of_one_id_stay(spark):
+    docs = spark.createDataFrame([(1, "one text"), (1, "another"), (1, "another"), (2, "one  text")], "doc_id long, text string")
+    kept = dict(corpus_pipeline.STAGES)["exact duplicates"](spark, docs, "").collect()
+    assert {"another"} < {r.text for r in kept} and len([r for r in kept if r.text == "another"]) == 1
+
+
 def test_batches_hold_tokens_and_spread_copies(spark):
     rng = random.Random(6)
     rows = [(k, text(rng, 60)) for k in range(100) for _ in range(20)] + [(1000 + k, "書く" * 3000) for k in range(9)]
