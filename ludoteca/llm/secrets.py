@@ -2,7 +2,8 @@
 
 A password or key is random: it compresses badly even when the compressor already knows the text
 around it and the words that identifiers are made of. Long strings near a sensitive word are
-measured by the bytes they add to the compressed text; those that add many are reported.
+measured by the bytes they add to the compressed text; those that add many are reported. Strings that
+adjoin, such as the lines of a key block or the parts of a token between dots, are measured as one.
 """
 
 from __future__ import annotations
@@ -28,6 +29,10 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 
 #: What a candidate is made of, and the words that make its surroundings sensitive.
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}")
+#: What stands between candidates that adjoin, and the short last line of a block.
+_LINE = r"[\x20\t]*(?:\r?\n|\\n)[\x20\t]*"
+_BETWEEN = re.compile(rf"\.(?:[A-Za-z0-9_=-]*\.)?|{_LINE}")
+_LAST_LINE = re.compile(rf"{_LINE}[A-Za-z0-9+/]+(?:={{1,2}}(?![A-Za-z0-9=])|(?={_LINE}-----END))")
 _SENSITIVE = re.compile(r"passw|passphrase|secret|token|key|auth|bearer|credential|private|signature|login",
                         re.ASCII | re.IGNORECASE)
 #: Code points before a candidate that are searched for sensitive words.
@@ -36,6 +41,8 @@ CONTEXT = 40
 SURROUNDINGS = 400
 #: Compressed bytes per character from which a string counts as random.
 NOVELTY = 0.68
+#: The same for adjoining strings: the longer a random string, the less its first bytes weigh.
+JOINED_NOVELTY = 0.62
 
 #: Words that identifiers, paths and configuration files are made of.
 _IDENTIFIER_WORDS = """
@@ -77,14 +84,29 @@ def secret_spans(text: str) -> list[tuple[int, int, int]]:
         spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     known = sorted(spans)
-    at, reach = 0, 0
+    at, reach, last = 0, 0, -1
+    runs: list[list[tuple[int, int]]] = []  # adjoining candidates in sensitive surroundings
+    sensitive = False
     for m in _CANDIDATE.finditer(text):
         while at < len(known) and known[at][0] < m.end():
             reach = max(reach, known[at][2])
             at += 1
-        if (reach <= m.start() and _SENSITIVE.search(text, max(0, m.start() - CONTEXT), m.start())
-                and novelty(text, *m.span()) >= NOVELTY):
-            spans.append((m.start(), 3, m.end()))
+        adjoins = last >= 0 and _BETWEEN.fullmatch(text, last, m.start()) is not None
+        sensitive = adjoins and sensitive or _SENSITIVE.search(text, max(0, m.start() - CONTEXT), m.start()) is not None
+        if reach <= m.start() and sensitive:
+            if adjoins and runs and runs[-1][-1][1] == last:
+                runs[-1].append(m.span())
+            else:
+                runs.append([m.span()])
+        last = m.end()
+    for run in runs:
+        start, end = run[0][0], run[-1][1]
+        tail = _LAST_LINE.match(text, end)
+        end = tail.end() if tail else end
+        if (len(run) > 1 or tail) and novelty(text, start, end) >= JOINED_NOVELTY:
+            spans.append((start, 3, end))
+        else:
+            spans += [(a, 3, b) for a, b in run if novelty(text, a, b) >= NOVELTY]
     return sorted(spans)
 
 
