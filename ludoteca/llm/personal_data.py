@@ -50,6 +50,23 @@ def mod_97(found: Column) -> Column:
     return F.aggregate(characters, F.lit(0), step) == 1
 
 
+#: Countries by the length of their account numbers.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+
+
+def _iban_pattern() -> str:
+    """Account numbers in groups of four, as long as their country's are; any length for other countries."""
+    known = [(length, countries.replace(" ", "|")) for length, countries in IBAN_LENGTHS.items()]
+    exact = [rf"(?:{countries})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{length // 4 - 1}}}" + (rf"\x20?[A-Z0-9]{{{length % 4}}}" if length % 4 else "")
+             for length, countries in known]
+    other = rf"(?!{'|'.join(c for _, c in known)})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{2,7}}(?:\x20?[A-Z0-9]{{1,3}})?"
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*exact, other])})(?![A-Za-z0-9])"
+
+
 @dataclass(frozen=True)
 class Kind:
     """A sort of personal data: what proposes it, what confirms it, and the words that go with it."""
@@ -77,8 +94,7 @@ BASE_KINDS = (
          "phone|tel|call|mobile|fax", 0.7),
 )
 MORE_KINDS = (
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-         r"[A-Z]{2}[0-9]{2}", mod_97, "iban|account|bank|konto|compte|cuenta", 0.9),
+    Kind("iban", _iban_pattern(), r"[A-Z]{2}[0-9]{2}", mod_97, "iban|account|bank|konto|compte|cuenta", 0.9),
 )
 
 
