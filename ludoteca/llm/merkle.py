@@ -61,7 +61,7 @@ def _with_siblings(nodes: DataFrame, fanout: int) -> DataFrame:
     at = F.col("at")
     for k in range(1, fanout):
         sibling = at.bitwiseXOR(F.lit(1)) if fanout == 2 else at - at % fanout + (at + k) % fanout
-        nodes = nodes.withColumn(f"to{k}", sibling).join(digests.toDF("group", f"to{k}", f"digest{k}"), ["group", f"to{k}"], "left")
+        nodes = nodes.withColumn(f"to{k}", sibling).join(digests.toDF("group", f"to{k}", f"digest{k}").hint("merge"), ["group", f"to{k}"], "left")
         found.append((F.col(f"to{k}"), F.coalesce(f"digest{k}", F.lit(b""))))
     # Siblings are met in the order of their slots from the node's own on, so those before it come last.
     sides = {"before": [F.when(to < at, digest).otherwise(F.lit(b"")) for to, digest in found],
@@ -90,8 +90,10 @@ def _grown(leaves: DataFrame, fanout: int) -> tuple[list[DataFrame], DataFrame]:
 def _proved(levels: list[DataFrame], roots: DataFrame, fanout: int) -> DataFrame:
     """(row, subroot, proof) of every leaf, from (group, subroot, proof) of the roots."""
     above = roots.withColumn("parent", F.lit(0).cast("long"))
-    for level in reversed(levels):
-        nodes = level.withColumn("parent", (F.col("at") / fanout).cast("long")).join(above, ["group", "parent"])
+    for height, level in reversed(list(enumerate(levels))):
+        if height % 4 == 3:
+            above = checkpointed(above)  # a plan of all levels would be large
+        nodes = level.withColumn("parent", (F.col("at") / fanout).cast("long")).join(above.hint("merge"), ["group", "parent"])
         own = F.when(F.col("size") > 1, F.array(F.struct("before", "after"))).otherwise(F.array())
         above = nodes.withColumn("proof", F.concat(own, "proof")).select(
             "group", F.col("at").alias("parent"), "subroot", "proof", *(["row"] if "row" in level.columns else []))
