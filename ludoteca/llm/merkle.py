@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludoteca.session import checkpointed
+from ludoteca.session import stored
 
 
 def record_hash(*values: Column | str) -> Column:
@@ -45,8 +45,8 @@ def _numbered(leaves: DataFrame) -> DataFrame:
     Rows are sorted over all tasks and numbered in each; the row counts of the tasks tell where each begins.
     """
     keys = ["group", "order", "digest", F.xxhash64("entry")]
-    rows = checkpointed(leaves.withColumn("entry", F.monotonically_increasing_id()))
-    rows = checkpointed(rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("place", F.monotonically_increasing_id()))
+    rows = stored(leaves.withColumn("entry", F.monotonically_increasing_id()))
+    rows = stored(rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("place", F.monotonically_increasing_id()))
     rows = rows.withColumn("task", F.shiftright("place", 33))
     group = Window.partitionBy("group")
     before = F.sum("n").over(group.orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
@@ -78,13 +78,13 @@ def _grown(leaves: DataFrame, fanout: int) -> tuple[list[DataFrame], DataFrame]:
     largest = leaves.agg(F.max("size")).first()[0] or 0
     levels, nodes = [], leaves
     while not levels or largest > 1:
-        levels.append(checkpointed(_with_siblings(nodes, fanout)))
+        levels.append(stored(_with_siblings(nodes, fanout)))
         run = F.concat(_hex(F.col("digest")), _hex(F.col("after")))
         nodes = levels[-1].filter(F.col("at") % fanout == 0).select(
             "group", (F.col("at") / fanout).cast("long").alias("at"), F.ceil(F.col("size") / fanout).alias("size"),
             F.when(F.col("size") > 1, F.unhex(F.sha2(run, 256))).otherwise(F.col("digest")).alias("digest"))
         largest = -(-largest // fanout)
-    return levels, checkpointed(nodes.select("group", "digest"))
+    return levels, stored(nodes.select("group", "digest"))
 
 
 def _proved(levels: list[DataFrame], roots: DataFrame, fanout: int) -> DataFrame:
@@ -92,7 +92,7 @@ def _proved(levels: list[DataFrame], roots: DataFrame, fanout: int) -> DataFrame
     above = roots.withColumn("parent", F.lit(0).cast("long"))
     for height, level in reversed(list(enumerate(levels))):
         if height % 4 == 3:
-            above = checkpointed(above)  # a plan of all levels would be large
+            above = stored(above)  # a plan of all levels would be large
         nodes = level.withColumn("parent", (F.col("at") / fanout).cast("long")).join(above.hint("merge"), ["group", "parent"])
         own = F.when(F.col("size") > 1, F.array(F.struct("before", "after"))).otherwise(F.array())
         above = nodes.withColumn("proof", F.concat(own, "proof")).select(
