@@ -7,6 +7,7 @@ time zone, but results are shown in UTC, so sessions built here pin it.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,3 +64,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """`df` computed once and stored in the shared checkpoint folder."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """`df` computed once and read back from a table of its own in the shared checkpoint folder.
+
+    Unlike a checkpoint, which keeps the estimated size of its plan, the table tells its real size. In a
+    loop of self-joins the estimates would square every round.
+    """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
