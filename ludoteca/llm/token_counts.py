@@ -31,8 +31,10 @@ from pyspark.sql import functions as F
 CHUNK = 64
 #: Characters split at once; texts are gathered up to it, longer ones are cut at white space.
 BATCH_CHARACTERS = 1 << 20
-#: Words, and likewise transitions, that each process keeps in memory; all are dropped beyond it.
-REMEMBERED = 1_000_000
+#: Bytes of transitions, roughly, that each process keeps in memory; all are dropped beyond it.
+REMEMBERED = 96 << 20
+#: Words that are kept, and the longest of them.
+KEPT_WORDS, KEPT_WORD = 200_000, 64
 
 _SPACE, _LETTER, _NUMBER, _OTHER, _SHORT_ENDING, _LONG_ENDING = range(6)
 #: Next state of the word splitter for (state, class): 0 between tokens, 1 in letters, 2 in other
@@ -115,13 +117,24 @@ class WordMachine(dict):
                     size += 1
                 node = self.children[node, symbol]
             self.token_at[node] = token
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop all transitions met so far."""
+        self.held = 0
         self.follows: dict[tuple[str, str], bool] = {}
         self.states: list[tuple] = [((0, "", 0),)]
         self.numbers = {self.states[0]: 0}
-        self.moves: dict[tuple[int, str], tuple[int, int]] = {}
+        # Keys hold a state and a symbol, values the next state and the change plus 2**15, packed to save memory.
+        self.moves: dict[int, int] = {}
+
+    def _number(self, key: tuple) -> int:
+        """Number of a state, a new one if it has not been met."""
+        number = self.numbers.setdefault(key, len(self.states))
+        if number == len(self.states):
+            self.states.append(key)
+            self.held += 250 + 90 * len(key)
+        return number
 
     def _symbols(self, token: str) -> str:
         """A vocabulary entry with its word ending folded into the last symbol."""
@@ -144,11 +157,12 @@ class WordMachine(dict):
         """Whether two tokens stay as they are side by side; a text's tokens are the one such chain."""
         known = self.follows.get((before, token))
         if known is None:
+            self.held += 200
             known = self.follows[before, token] = self.merged(before + token) == ([before, token] if before else [token])
         return known
 
-    def _move(self, state: int, symbol: str) -> tuple[int, int]:
-        """Next state and the change in the number of tokens."""
+    def _move(self, state: int, symbol: str) -> int:
+        """Next state and the change in the number of tokens, as kept in `moves`."""
         going, last, count = [], "", 0
         for node, before, tokens in self.states[state]:
             node = self.children.get((node, symbol))
@@ -159,24 +173,26 @@ class WordMachine(dict):
             if node in self.inner:
                 going.append((node, before, tokens))
         key = (*((node, before, tokens - count) for node, before, tokens in going), (0, last, 0))
-        number = self.numbers.setdefault(key, len(self.states))
-        if number == len(self.states):
-            self.states.append(key)
-        self.moves[state, symbol] = number, count
-        return number, count
+        move = self.moves[state << 16 | ord(symbol)] = self._number(key) << 16 | count + (1 << 15)
+        self.held += 120
+        return move
 
     def __missing__(self, word: str) -> int:
-        if len(self) > REMEMBERED:
-            self.clear()
-        if len(self.moves) + len(self.follows) > REMEMBERED:
-            self._forget()
         symbols = [self.letters[b] for b in word.encode("utf-8", "surrogatepass")]
         symbols[-1] = self.final[symbols[-1]]
         state = total = 0
         for symbol in symbols:
-            state, change = self.moves.get((state, symbol)) or self._move(state, symbol)
+            if self.held > REMEMBERED:
+                now = self.states[state]
+                self.forget()
+                state = self._number(now)
+            move = self.moves.get(state << 16 | ord(symbol)) or self._move(state, symbol)
+            state, change = move >> 16, (move & 0xFFFF) - (1 << 15)
             total += change
-        self[word] = total
+        if len(word) <= KEPT_WORD:
+            if len(self) >= KEPT_WORDS:
+                self.clear()
+            self[word] = total
         return total
 
 
@@ -269,6 +285,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
                 size = pc.fill_null(pc.binary_length(part["text"]), 0).cast(pa.int64())
                 tokens = pa.array(counter.count(part["text"].to_pylist()), pa.int64())
                 yield pa.RecordBatch.from_arrays([part["id"], size, tokens], names=["id", "n_bytes", "n_tokens"])
+        counter.words.clear()  # the process may go on to other work
+        counter.words.forget()
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = f"id {rows.schema['id'].dataType.simpleString()}, n_bytes long, n_tokens long"
