@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludoteca.functions.html import read_markup
-from ludoteca.llm.skew import lookup_join
-from ludoteca.session import checkpointed
+from ludoteca.llm.skew import spread_join
+from ludoteca.session import stored
 
 #: Pages with different texts that must share a token before it can be the template's.
 TEMPLATE_PAGES = 3
@@ -186,18 +186,32 @@ def page_tokens(html: str) -> list[tuple[str, int, int, int | None]]:
     return tokens + [(*text, n, whole) for text, n in Counter(block[:2] for block in blocks).items()]
 
 
-def fill_of(html: str, boilerplate: set[str] | None, template_texts: set[int]) -> str:
-    """What a page puts into the slots of its template, those of its articles if it has any."""
-    blocks = Page(html).blocks(boilerplate)
-    own = [text for _, mark, text in blocks if mark not in template_texts]
-    return "\n".join(own or [text for *_, text in blocks])
+def _rank(path: str) -> int:
+    """1 to 6 for headings, 7 for other elements."""
+    heading = re.match(r"h([1-6])(?:\.|$)", path.rsplit("/", 1)[-1])
+    return int(heading[1]) if heading else 7
 
 
-def _templates(pages: DataFrame) -> DataFrame:
-    """(host, names, texts): per host the names of boilerplate elements and the marks of template texts.
+def fill_of(html: str, boilerplate: set[str] | None, template_texts: set[int]) -> str:
+    """What a page puts into the slots of its template, those of its articles if it has any.
 
-    `names` is NULL for hosts with too few pages to tell.
+    A heading that the template repeats stays where it titles a text of the page's own.
     """
+    blocks = Page(html).blocks(boilerplate)
+    kept, titled = [], 0
+    # From the last block to the first, `titled` is the rank below which a heading titles what follows it.
+    for path, mark, text in reversed(blocks):
+        rank = _rank(path)
+        if mark not in template_texts or rank < titled:
+            kept.append(text)
+            titled = rank
+        elif rank == 7:
+            titled = 0
+    return "\n".join(kept[::-1] or [text for *_, text in blocks])
+
+
+def _page_tokens(pages: DataFrame) -> DataFrame:
+    """(host, page, element, mark, n, whole) for the tokens of every page; see `page_tokens`."""
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -210,33 +224,38 @@ def _templates(pages: DataFrame) -> DataFrame:
                      enumerate((pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64()))],
                     names=["host", "page", "element", "mark", "n", "whole"])
 
+    return pages.mapInArrow(tokens, "host string, page long, element string, mark long, n long, whole long")
+
+
+def _template_tokens(tokens: DataFrame) -> DataFrame:
+    """(token) for the texts that are part of a host's template, and for names that several of its pages have.
+
+    The name "" tells that the host has enough pages to know its template. A token is a hash of (host, element, mark).
+    """
     # A token's occurrence vector is kept as one number, and copies of a page count once, so a host of
     # any size is summed in every task.
     token = ["host", "element", "mark"]
-    vectors = (pages.mapInArrow(tokens, "host string, page long, element string, mark long, n long, whole long")
-               .groupBy(*token, "whole").agg(F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("pages"))
-               .groupBy(*token).agg(F.bit_xor("vector").alias("vector"),
-                                    F.when(F.count("whole") > 0, F.count("whole")).otherwise(F.sum("pages")).alias("pages"))
-               .filter(F.col("pages") >= TEMPLATE_PAGES))
-    is_text, is_path = F.col("mark") != 0, F.col("element").startswith("/")
-    classes = vectors.groupBy("host", "vector").agg(
-        F.max(F.col("element") == "").alias("enough"),
-        F.collect_set(F.when(~is_text & ~is_path, F.col("element"))).alias("names"),
-        F.collect_set(F.when(~is_text & is_path, F.col("element"))).alias("paths"),
-        F.collect_set(F.when(is_text, F.struct("element", "mark"))).alias("texts"))
+    vectors = stored(tokens.groupBy(*token, "whole").agg(F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("pages"))
+                     .groupBy(*token).agg(F.bit_xor("vector").alias("vector"),
+                                          F.when(F.count("whole") > 0, F.count("whole")).otherwise(F.sum("pages")).alias("pages"))
+                     .filter(F.col("pages") >= TEMPLATE_PAGES))
+    is_path = F.col("element").startswith("/")
+    names = vectors.filter((F.col("mark") == 0) & ~is_path)
     # A text belongs to the template part that an element of its class opens, around it or beside it.
-    framed = F.filter("texts", lambda text: F.exists("paths", lambda path: text["element"].startswith(
-        F.regexp_replace(path, "[^/]*$", ""))))
-    return classes.groupBy("host").agg(
-        F.when(F.max("enough"), F.flatten(F.collect_list("names"))).alias("names"),
-        F.flatten(F.collect_list(framed["mark"])).alias("texts"))
+    above = ["host", "vector", "above"]
+    opened = vectors.filter((F.col("mark") == 0) & is_path).withColumn("above", F.regexp_replace("element", "[^/]*$", "")).select(*above).distinct()
+    steps = F.split("element", "/")
+    around = F.transform(F.sequence(F.lit(1), F.size(steps) - 1), lambda k: F.concat(F.array_join(F.slice(steps, 1, k), "/"), F.lit("/")))
+    framed = vectors.filter("mark != 0").withColumn("above", F.explode(around)).join(opened, above, "left_semi")
+    return names.select(*token).unionByName(framed.select(*token)).distinct().select(F.xxhash64(*token).alias("token"))
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """(id_col, url_col, text) for every page: its article, one line per block.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles, hidden parts, reader
-    comments and texts that the host's template repeats are left out, also inside articles; nothing else is.
+    comments and texts that the host's template repeats are left out, also inside articles; nothing else is. A heading that the template repeats
+    inside articles stays if a text of the page's own follows it.
     An element around the article always stays, and one that only its name sets apart goes if several
     pages of the host have it, or the host has too few to tell. Character references are decoded and white
     space inside a block is one space. Without an article element, a page's text is all that its host's
@@ -247,14 +266,20 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.coalesce(html_col, F.lit("")).alias("html"),
                         host.alias("host"))
     rows = rows.withColumn("page", F.xxhash64("id", "url"))
-    templates = checkpointed(_templates(rows.select("host", "page", "html")))
+    tokens = stored(_page_tokens(rows.select("host", "page", "html")))
+    # Each page gets only those parts of the template that it has itself.
+    own = tokens.filter((F.col("mark") != 0) | ~F.col("element").startswith("/")).select(
+        "page", "element", "mark", F.xxhash64("host", "element", "mark").alias("token"))
+    found = (spread_join(own, stored(_template_tokens(tokens)), "token", "page", "inner").groupBy("page")
+             .agg(F.collect_set(F.when(F.col("mark") == 0, F.col("element"))).alias("names"),
+                  F.collect_set(F.when(F.col("mark") != 0, F.col("mark"))).alias("texts")))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = (batch[c].to_pylist() for c in ("html", "names", "texts"))
-            texts = [fill_of(html, None if names is None else set(names), set(marks or ()))
+            texts = [fill_of(html, set(names) if names else None, set(marks or ()))
                      for html, names, marks in zip(*columns)]
             yield pa.RecordBatch.from_arrays([batch["id"], batch["url"], pa.array(texts, pa.string())], names=["id", "url", "text"])
 
     schema = f"id {rows.schema['id'].dataType.simpleString()}, url string, text string"
-    return lookup_join(rows, templates, "host", "page").mapInArrow(extract, schema).toDF(id_col, url_col, "text")
+    return rows.join(found, "page", "left").mapInArrow(extract, schema).toDF(id_col, url_col, "text")
