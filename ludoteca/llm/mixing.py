@@ -49,8 +49,9 @@ def source_rates(docs: DataFrame, source: Column, size: Column, weights: Mapping
     weighted = checkpointed(totals.withColumn("weight", F.when(F.col("size") > 0, weight).otherwise(0.0)))
     mass, whole = weighted.agg(F.sum("weight"), F.sum("size")).first()
     share = F.col("weight") / F.lit(mass or 1.0)
-    rate = F.when(F.col("size") > 0, share * F.lit(epochs * float(whole or 0)) / F.col("size")).otherwise(0.0)
-    return weighted.withColumn("rate", rate)
+    rate = F.when(F.col("size") > 0, share * F.lit(epochs * float(whole or 0)) / F.col("size"))
+    # Without text a source takes nothing of the others' shares, so it keeps its rows unless it is unwanted.
+    return weighted.withColumn("rate", F.coalesce(rate, F.when(weight > 0, F.lit(epochs)) if weights is not None else F.lit(epochs), F.lit(0.0)))
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
@@ -60,8 +61,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Shares are measured in characters of text; see `source_rates` for the parameters. All columns
     are kept, and `copy_no` (with underscores added if taken) numbers a row's repetitions from 0.
-    A NULL source is a source of its own. A source without any text has no share to fill, so its
-    rows appear not at all. Rows repeated in `docs` are drawn alike. Empty `docs` give no rows.
+    A NULL source is a source of its own. A source without any text has no share to fill; its
+    rows appear `epochs` times on average, or not at all if `weights` leave it out. Rows repeated in `docs` are drawn alike. Empty `docs` give no rows.
     """
     source = F.when(F.col(source_col).isNotNull(), F.concat(F.lit("="), F.col(source_col))).otherwise("")
     named = None if weights is None else {f"={k}": w for k, w in weights.items()}
@@ -72,13 +73,13 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             part["thresholds"] = [poisson_thresholds(rate) for rate in part["rate"]]
             yield part[["source", "thresholds"]]
 
-    key, draw, copy, order = (free_name(docs, x) for x in ("_source", "_draw", "copy_no", "_order"))
+    key, draw, copy, order, below = (free_name(docs, x) for x in ("_source", "_draw", "copy_no", "_order", "_below"))
     thresholds = checkpointed(rates.select("source", "rate").mapInPandas(invert, "source string, thresholds array<double>"))
-    thresholds = thresholds.toDF(key, "_thresholds")
+    thresholds = thresholds.toDF(key, below)
     # 53 hashed bits make a double in [0, 1).
     number = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col, text_col), 11) / F.lit(2.0**53)
     drawn = lookup_join(docs.withColumn(key, source).withColumn(draw, number), thresholds, key, draw, "inner")
-    count = F.size(F.filter("_thresholds", lambda below: below <= F.col(draw)))
+    count = F.size(F.filter(F.col(f"`{below}`"), lambda threshold: threshold <= F.col(f"`{draw}`")))
     copies = drawn.select(*docs.columns, draw, F.posexplode(F.array_repeat(F.lit(True), count)).alias(copy, key))
     return (copies.withColumn(order, F.xxhash64(F.lit(seed + 1), draw, copy)).select(*docs.columns, copy, order)
             .repartition(order).sortWithinPartitions(order).drop(order))

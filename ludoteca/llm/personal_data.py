@@ -17,6 +17,8 @@ from ludoteca.llm.spans import span_digest
 
 #: Code points on either side of a span that are searched for context words.
 NEARBY = 60
+#: Pieces of a text whose lengths are summed to find a span.
+STRETCH = 64
 #: Words near numbers and addresses that are nobody's, and what they take off a score.
 DOUBTFUL, DOUBT = "version|release|example|sample|isbn|order|invoice", 0.2
 
@@ -103,24 +105,39 @@ KINDS = BASE_KINDS + MORE_KINDS
 _FOUND = "array<struct<start:int,order:int,end:int,score:double>>"
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value worked out once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _total_length(pieces: Column) -> Column:
+    return F.aggregate(pieces, F.lit(0), lambda total, piece: total + F.length(piece))
+
+
+def _stretch_starts(pieces: Column) -> Column:
+    """Where the pieces 0, STRETCH, 2 * STRETCH, ... begin. A place list of all would be copied for each of its entries."""
+    stretches = F.sequence(F.lit(0), F.floor(F.size(pieces) / STRETCH).cast("int"))
+    return F.aggregate(stretches, F.array(F.lit(0)), lambda starts, k: F.array_append(
+        starts, F.element_at(starts, -1) + _total_length(F.slice(pieces, k * STRETCH + 1, STRETCH))))
+
+
 def _matches(text: Column, order: int, kind: Kind) -> Column:
     """Confirmed spans of one kind; `text` must hold no characters 1 and 2."""
     # Matches are marked in place, so the pieces alternate between text outside and inside them.
-    pieces = F.split(F.regexp_replace(text, f"({kind.pattern})", "\x01$1\x02"), "[\x01\x02]")
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.lit(None).cast("string").alias("found"),
-                     F.lit(False).alias("inside"),
-                     F.array().cast("array<struct<start:int,context:string,found:string>>").alias("spans"))
-
-    def walk(state: Column, piece: Column) -> Column:
-        # A match waits in `found` for the text after it, which belongs to its context.
-        span = F.struct((state["at"] - F.length(state["found"])).alias("start"),
-                        F.concat(state["before"], F.lit(" "), F.substring(piece, 1, NEARBY)).alias("context"),
-                        state["found"].alias("found"))
-        return F.struct((state["at"] + F.length(piece)).alias("at"),
-                        F.when(state["inside"], state["before"]).otherwise(F.substring(piece, -NEARBY, NEARBY)).alias("before"),
-                        F.when(state["inside"], piece).alias("found"), (~state["inside"]).alias("inside"),
-                        F.when(state["found"].isNotNull(), F.array_append(state["spans"], span))
-                        .otherwise(state["spans"]).alias("spans"))
+    marked = F.split(F.regexp_replace(text, f"({kind.pattern})", "\x01$1\x02"), "[\x01\x02]")
+
+    def spans(pieces: Column, starts: Column) -> Column:
+        """Confirmed matches with the text around them; `starts` has the place where every STRETCH pieces begin."""
+
+        def located(at: Column) -> Column:
+            begin = F.get(starts, F.floor(at / STRETCH).cast("int")) + _total_length(F.slice(pieces, at - at % STRETCH + 1, at % STRETCH))
+            context = F.concat(F.substring(F.get(pieces, at - 1), -NEARBY, NEARBY), F.lit(" "), F.substring(F.get(pieces, at + 1), 1, NEARBY))
+            return F.struct(begin.alias("start"), context.alias("context"), F.get(pieces, at).alias("found"))
+
+        matches = F.when(F.size(pieces) > 1, F.sequence(F.lit(1), F.size(pieces) - 2, F.lit(2))).otherwise(F.array().cast("array<int>"))
+        return F.transform(F.filter(matches, lambda at: kind.valid(F.get(pieces, at))), located)
+
+    found = _bound(marked, lambda pieces: _bound(_stretch_starts(pieces), lambda starts: spans(pieces, starts)))
 
     def scored(span: Column) -> Column:
         context = F.lower(span["context"])
@@ -129,8 +146,7 @@ def _matches(text: Column, order: int, kind: Kind) -> Column:
         return F.struct(span["start"].alias("start"), F.lit(order).alias("order"),
                         (span["start"] + F.length(span["found"])).alias("end"), F.round(score, 2).alias("score"))
 
-    spans = F.aggregate(pieces, start, walk, lambda state: state["spans"])
-    found = F.transform(F.filter(spans, lambda span: kind.valid(span["found"])), scored)
+    found = F.transform(found, scored)
     return F.when(text.rlike(kind.hint), found.cast(_FOUND)).otherwise(F.array().cast(_FOUND))
 
 

@@ -17,9 +17,12 @@ def spread_join(rows: DataFrame, groups: DataFrame, key: str, by: str, how: str
     `by` is a column of `rows` that tells rows of one key apart; it picks the part, so a retried
     task deals the same rows alike. Each row of `groups` is copied once per part.
     """
-    salted = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(by), F.lit(SALTS)).cast("int"))
-    return dealt.join(salted, [key, "_salt"], how).drop("_salt")
+    salt = "_salt"
+    while salt != free_name(rows, salt) or salt != free_name(groups, salt):
+        salt += "_"
+    salted = groups.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    dealt = rows.withColumn(salt, F.pmod(F.xxhash64(by), F.lit(SALTS)).cast("int"))
+    return dealt.join(salted, [key, salt], how).drop(salt)
 
 
 def lookup_join(rows: DataFrame, groups: DataFrame, key: str, by: str, how: str = "left") -> DataFrame:
