@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ludoteca.functions.json import is_one_json_value
 from ludoteca.operators.links import follow_links
 from ludoteca.operators.relational import latest_per_key
 
@@ -29,9 +30,7 @@ def unwrap_store_replies(replies: DataFrame) -> DataFrame:
     r = (replies.withColumn("_env", F.when(F.col("status") == 200, envelope))
          .withColumn("_value", F.when(F.size("_env") == 1, value))
          .withColumn("_reply", F.when(value_is_object, parsed)))
-    # A body is well formed when it is one whole value, so in brackets it is a list of one.
-    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")
-    one_value = F.coalesce(F.size(listed) == 1, F.lit(False)) & F.get_json_object(body, "$").isNotNull()
+    one_value = is_one_json_value(body)
     reason = (F.when(F.col("status") != 200, F.lit("status"))
               .when((body == "") | (F.trim(body) == "null"), F.lit("empty"))
               .when(~one_value, F.lit("malformed"))

@@ -254,9 +254,11 @@ def dropped_games(snapshots: DataFrame) -> DataFrame:
 
 
 def early_engagement(snapshots: DataFrame, days: int = 14) -> DataFrame:
-    """Per game: acquisitions during the span and minutes played in the first `days` days."""
-    acq = new_acquisitions(snapshots).select("account_id", "appid", "first_seen",
-                                             F.col("minutes").alias("start"))
+    """Per game: acquisitions during the span and minutes played in the first `days` days.
+
+    A capture that lists a game with several values counts with the greatest.
+    """
+    acq = new_acquisitions(snapshots).select("account_id", "appid", "first_seen")
     g = _game_captures(snapshots).select("account_id", "appid", "captured_at",
                                          "playtime_forever")
     window_end = F.col("first_seen") + F.make_dt_interval(F.lit(days))
@@ -264,7 +266,8 @@ def early_engagement(snapshots: DataFrame, days: int = 14) -> DataFrame:
              .filter((F.col("captured_at") >= F.col("first_seen"))
                      & (F.col("captured_at") <= window_end))
              .groupBy("account_id", "appid")
-             .agg(F.max_by("playtime_forever", _last_order()).alias("later")))
+             .agg(F.max(F.when(F.col("captured_at") == F.col("first_seen"), F.col("playtime_forever"))).alias("start"),
+                  F.max_by("playtime_forever", _last_order()).alias("later")))
     j = acq.join(later, ["account_id", "appid"], "left")
     gain = F.col("later") - F.col("start")
     return (j.groupBy("appid")

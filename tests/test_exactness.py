@@ -13,6 +13,7 @@ from ludoteca.functions.money import convert_currency
 from ludoteca.functions.time import half_up_ratio, percent
 from ludoteca.plans.bronze import bronze_from_landed
 from ludoteca.plans.replies import unwrap_store_replies
+from ludoteca.plans.usage import early_engagement
 from ludoteca.schemas import TABLE_SCHEMAS
 from ludoteca.sources.fetch import NO_REPLY, call_transport
 from ludoteca.streaming.ingest import read_bronze_usage, start_usage_ingest
@@ -86,3 +87,12 @@ def test_markup_never_reaches_the_text():
     assert text_of("x<!-- foo") == "x"
     assert text_of('y<div class="x>text') == "y"
     assert text_of("<p>a<!-- c -->b</p>") == "a b"
+
+
+def test_engagement_counts_the_greatest_value_of_a_capture(spark):
+    """Made-up captures: a game bought after the first one is listed with 10 and with 50 minutes."""
+    columns = "snapshot_file string, account_id long, landed_at timestamp, appid long, playtime_forever long"
+    day = "inbound/playtime/1/2025-09-{:02d}_03-00-00.json".format
+    at = dt.datetime(2025, 9, 9)
+    rows = [(day(1), 1, at, 7, 5), (day(2), 1, at, 8, 10), (day(2), 1, at, 8, 50)]
+    assert [tuple(row) for row in early_engagement(spark.createDataFrame(rows, columns)).collect()] == [(8, 1, 0, 0)]

@@ -103,11 +103,12 @@ def test_fetch_catalog_and_rewritten_document_ingest(spark):
                                      "price_overview": {"currency": "USD", "final": 999,
                                                         "final_formatted": "$9.99"}}}
     replies = {"10": (200, json.dumps({"10": doc})), "11": (200, json.dumps({"12": doc})),
-               "12": (200, "{\"12\": {\"succ"), "13": (429, "")}
-    ids = spark.createDataFrame([(10,), (11,), (12,), (13,), (10,)], "appid long")
+               "12": (200, "{\"12\": {\"succ"), "13": (429, ""),
+               "14": (200, json.dumps({"14": doc}) + " <html>"), "15": (200, json.dumps({"15": "text"}))}
+    ids = spark.createDataFrame([(10,), (11,), (12,), (13,), (14,), (15,), (10,)], "appid long")
     out = FE.fetch_catalog(ids, DictTransport(replies), f"{work}/r1", f"{work}/landing")
     assert sorted((r.appid, r.landed) for r in out.collect()) == \
-        [(10, True), (11, False), (12, False), (13, False)]
+        [(10, True), (11, False), (12, False), (13, False), (14, False), (15, False)]
     bronze = ingest_changed_documents(spark, f"{work}/landing", f"{work}/bronze",
                                       f"{work}/manifest", CATALOG_DATA, run_id=1)
     assert bronze.count() == 1
