@@ -8,7 +8,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ludoteca.plans.rates import usable_rate
-from ludoteca.streaming.keyed import read_latest, run_latest_stream
+from ludoteca.sources.upserts import read_upserted
+from ludoteca.streaming.latest import run_latest_stream
 
 CATALOG_KEYS = ("steam_appid",)
 CATALOG_ORDER = ("fetched_at", "requested_appid")
@@ -20,7 +21,7 @@ CATALOG_SCHEMA = T.StructType([
 
 RATE_KEYS = ("currency",)
 RATE_ORDER = ("quoted_at", "quote_id")
-_RATE_LOG_SCHEMA = T.StructType([
+_RATE_SCHEMA = T.StructType([
     T.StructField("currency", T.StringType()), T.StructField("quoted_at", T.TimestampType()),
     T.StructField("quote_id", T.LongType()), T.StructField("rate", T.DoubleType())])
 
@@ -43,7 +44,7 @@ def start_catalog_upsert(stream: DataFrame, table: str, checkpoint: str,
 
 
 def read_current_catalog(spark: SparkSession, table: str) -> DataFrame:
-    return read_latest(spark, table, CATALOG_SCHEMA, CATALOG_KEYS, CATALOG_ORDER)
+    return read_upserted(spark, table, CATALOG_SCHEMA)
 
 
 def rate_rows(stream: DataFrame) -> DataFrame:
@@ -61,5 +62,4 @@ def start_rate_latest(stream: DataFrame, table: str, checkpoint: str,
 
 
 def read_latest_rates(spark: SparkSession, table: str) -> DataFrame:
-    return read_latest(spark, table, _RATE_LOG_SCHEMA, RATE_KEYS, RATE_ORDER) \
-        .select("currency", "quoted_at", "rate")
+    return read_upserted(spark, table, _RATE_SCHEMA).select("currency", "quoted_at", "rate")

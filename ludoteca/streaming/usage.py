@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ludoteca.functions.time import capture_time
 from ludoteca.plans.usage import COUNTERS
+from ludoteca.sources.upserts import read_upserted
 from ludoteca.streaming.batches import read_batches, write_batch
-from ludoteca.streaming.keyed import AVAILABLE_NOW, read_latest, run_latest_stream
+from ludoteca.streaming.latest import AVAILABLE_NOW, run_latest_stream
 
 LATEST_USAGE_KEYS = ("account_id", "appid")
 # Newest capture wins; within one capture (a file repeating a game) larger known values win.
@@ -38,7 +39,7 @@ def start_latest_usage(stream: DataFrame, table: str, checkpoint: str,
 
 
 def read_latest_usage(spark: SparkSession, table: str) -> DataFrame:
-    return read_latest(spark, table, LATEST_USAGE_SCHEMA, LATEST_USAGE_KEYS, LATEST_USAGE_ORDER)
+    return read_upserted(spark, table, LATEST_USAGE_SCHEMA)
 
 
 DEDUP_COLUMNS = ("snapshot_file", "first_landed_at", "account_id", "appid", *COUNTERS)

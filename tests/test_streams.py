@@ -1,18 +1,20 @@
 """Streams and incremental loads: results independent of batch splits, replays and restarts."""
 
 import datetime as dt
+import glob
 import json
 import os
 import tempfile
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ludoteca.plans.bronze import bronze_from_landed
 from ludoteca.schemas import LANDED_USAGE
+from ludoteca.sources.upserts import read_upserted, upsert
 from ludoteca.streaming import catalog as SC
 from ludoteca.streaming import usage as SU
 from ludoteca.streaming.ingest import read_bronze_usage, start_usage_ingest
-from ludoteca.streaming.keyed import read_latest, upsert_latest
 
 T0 = dt.datetime(2025, 9, 1, 3, 0, 0)
 
@@ -75,17 +77,16 @@ def test_latest_usage_survives_restart_and_late_files(spark):
     assert by_key[(1, 12)][3] == 5   # a game seen only in the late file is still kept
 
 
-def test_upsert_replay_of_a_batch_is_idempotent(spark):
-    work = tempfile.mkdtemp(prefix="upsert-")
-    batch = SU.latest_usage_rows(spark.createDataFrame(ROWS, LANDED_USAGE))
-    for _ in range(2):
-        upsert_latest(batch, 0, f"{work}/t", SU.LATEST_USAGE_KEYS, SU.LATEST_USAGE_ORDER)
-    upsert_latest(batch, 1, f"{work}/t", SU.LATEST_USAGE_KEYS, SU.LATEST_USAGE_ORDER)
-    got = sorted(tuple(r) for r in read_latest(spark, f"{work}/t", SU.LATEST_USAGE_SCHEMA,
-                                               SU.LATEST_USAGE_KEYS,
-                                               SU.LATEST_USAGE_ORDER).collect())
-    assert got == batch_latest(spark)
-    assert spark.read.parquet(f"{work}/t/batch=1").count() == 0  # nothing newer to store
+def test_upsert_replaces_rows_by_key_and_can_be_repeated(spark):
+    path, schema = f"{tempfile.mkdtemp(prefix='upsert-')}/t", T.StructType.fromDDL("id bigint, value string")
+    rows = lambda: sorted(map(tuple, read_upserted(spark, path, schema).collect()), key=str)
+    upsert(spark.createDataFrame([(k, "old") for k in range(40)] + [(None, "old")], schema), path, ["id"], 0)
+    for _ in range(2):  # the second batch is repeated, as after a failure
+        upsert(spark.createDataFrame([(3, "new"), (3, "newer"), (None, "new"), (99, "new")], schema), path, ["id"], 1)
+        assert rows() == sorted([(k, "old") for k in range(40) if k != 3] + [(3, "new"), (3, "newer"), (None, "new"), (99, "new")], key=str)
+    assert len([*glob.glob(f"{path}/part=*/batch=1")]) <= 3  # only the partitions of the batch's keys
+    upsert(spark.createDataFrame([], schema), path, ["id"], 2)
+    assert len(rows()) == 43
 
 
 def test_snapshot_dedup_passes_each_file_once(spark):
@@ -162,17 +163,3 @@ def test_usage_ingest_matches_batch_rule_and_resumes(spark):
                       .collect()))
     assert got == want and first < len(got)
     assert spark.table("bronze_test.playtime").count() == len(got)
-
-
-def test_compacted_keyed_table_reads_the_same(spark):
-    work = tempfile.mkdtemp(prefix="compact-")
-    rows = SU.latest_usage_rows(spark.createDataFrame(ROWS, LANDED_USAGE)).collect()
-    schema = SU.latest_usage_rows(spark.createDataFrame(ROWS, LANDED_USAGE)).schema
-    for i, r in enumerate(rows):  # one row per batch, compacting every second batch
-        upsert_latest(spark.createDataFrame([r], schema), i, f"{work}/t",
-                      SU.LATEST_USAGE_KEYS, SU.LATEST_USAGE_ORDER, compact_every=2)
-    got = sorted(tuple(r) for r in read_latest(spark, f"{work}/t", SU.LATEST_USAGE_SCHEMA,
-                                               SU.LATEST_USAGE_KEYS,
-                                               SU.LATEST_USAGE_ORDER).collect())
-    assert got == batch_latest(spark)
-    assert os.path.isdir(f"{work}/t/_snapshots/at=6")
