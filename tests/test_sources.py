@@ -13,6 +13,7 @@ from ludoteca.schemas import CATALOG_DATA, USAGE_TEXT
 from ludoteca.sources import fetch as FE
 from ludoteca.sources.files import (list_files, merge_drifted, newest_file_rows,
                                     read_json_array, read_parquet_or_empty)
+from ludoteca.streaming import ingest
 from ludoteca.streaming.ingest import ingest_changed_documents
 
 
@@ -172,3 +173,24 @@ def test_drifted_table_does_not_depend_on_batch_order(spark):
         assert got.columns == ["id", "minutes", "deck"]
         results.append(sorted(tuple(r) for r in got.collect()))
     assert results[0] == results[1] == [(1, 5, None), (2, 7, 3), (3, None, None)]
+
+
+def test_only_changed_documents_are_opened(spark, monkeypatch):
+    """Made-up documents: of three files one is rewritten, and only that one is read again."""
+    work = tempfile.mkdtemp(prefix="changed-")
+    files = spark.createDataFrame([(f"inbound/details/{k}.json", '{"success": false}') for k in (1, 2, 3)], "path string, text string")
+    FE.land_files(files, f"{work}/landing").collect()
+    opened = []
+
+    def spy(listed, root):
+        opened.append(sorted(row.path for row in listed.collect()))
+        return read(listed, root)
+
+    read = ingest.read_documents
+    monkeypatch.setattr(ingest, "read_documents", spy)
+    load = lambda run: ingest_changed_documents(spark, f"{work}/landing", f"{work}/bronze", f"{work}/manifest", CATALOG_DATA, run_id=run)
+    assert load(1).count() == 3
+    FE.land_files(files.filter("path like '%2.json'"), f"{work}/landing").collect()
+    os.utime(f"{work}/landing/inbound/details/2.json", (1_800_000_000,) * 2)
+    assert load(2).count() == 4 and load(3).count() == 4
+    assert opened == [[f"inbound/details/{k}.json" for k in (1, 2, 3)], ["inbound/details/2.json"], []]
