@@ -105,7 +105,8 @@ class CentroidGraph:
         results: list = [None] * len(points)
         left, width = np.arange(len(points)), min(max(WIDTH, most or 0), len(self.centroids))
         while len(left):
-            step = max(1, (1 << 22) // (width + len(self.centroids)))
+            # Bounds the centroids compared at once, and the table of those seen.
+            step = max(1, min((PAIRS >> 2) // (TOGETHER * self.links.shape[1]), (1 << 22) // (width + len(self.centroids))))
             again = []
             for at in range(0, len(left), step):
                 part = left[at : at + step]
@@ -123,12 +124,14 @@ class CentroidGraph:
 def covering_ratio(sample: np.ndarray, graph: CentroidGraph, k: int, covered: float = COVERED) -> float:
     """How much farther than its nearest list a query must look to meet a share of its k nearest neighbours."""
     asked = sample[:: max(1, len(sample) // 500)]
-    apart = squared_distances(asked, sample)
-    to_lists = np.sqrt(squared_distances(asked, graph.centroids))
-    near = np.argpartition(apart, min(k, len(sample) - 1), 1)[:, : k + 1]
-    lists = dict(zip(np.unique(near).tolist(), graph.within(sample[np.unique(near)], BOUNDARY, COPIES)))
-    needed = [to_lists[row, lists[other][0]].min() / max(to_lists[row].min(), 1e-12)
-              for row, others in enumerate(near.tolist()) for other in others if apart[row, other] > 0]
+    needed: list[float] = []
+    for part in np.array_split(asked, -(-len(asked) // 50)):
+        apart, to_lists = squared_distances(part, sample), np.sqrt(squared_distances(part, graph.centroids))
+        near = np.argpartition(apart, min(k, len(sample) - 1), 1)[:, : k + 1]
+        others = np.unique(near)
+        lists = dict(zip(others.tolist(), graph.within(sample[others], BOUNDARY, COPIES)))
+        needed += [to_lists[row, lists[other][0]].min() / max(to_lists[row].min(), 1e-12)
+                   for row, found in enumerate(near.tolist()) for other in found if apart[row, other] > 0]
     if not needed:
         return 1.0
     return max(1.0, float(np.quantile(needed, covered))) * (1 + 1e-9)
