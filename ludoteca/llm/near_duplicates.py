@@ -19,13 +19,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludoteca.llm import wordhash
 from ludoteca.llm.components import connected_components
 from ludoteca.llm.skew import spread_join
-from ludoteca.session import checkpointed
+from ludoteca.session import stored
 
 MINIMA = 168
 #: Largest chance that two texts at the threshold agree on no band.
@@ -82,11 +82,15 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(sketch, f"id {kind}, n_shingles long, content binary, signature binary")
 
 
-def _candidates(classes: DataFrame, rows: int) -> DataFrame:
+def _bands(rows: int) -> Column:
+    """One hash for every `rows` minima of a signature."""
+    return F.array(*[F.xxhash64(F.lit(k), F.substring("signature", 4 * rows * k + 1, 4 * rows))
+                     for k in range(MINIMA // rows)])
+
+
+def _candidates(classes: DataFrame) -> DataFrame:
     """(node, root): classes that agree on a band, directly or through others, share a root."""
-    bands = [F.xxhash64(F.lit(k), F.substring("signature", 4 * rows * k + 1, 4 * rows))
-             for k in range(MINIMA // rows)]
-    members = classes.select("id", F.explode(F.array(*bands)).alias("band"))
+    members = classes.select("id", F.explode("bands").alias("band"))
     hubs = members.groupBy("band").agg(F.min("id").alias("hub"), F.count("*").alias("n")).filter("n > 1")
     return connected_components(spread_join(members, hubs.drop("n"), "band", "id", "inner"), "id", "hub")
 
@@ -131,9 +135,10 @@ def _confirmed(docs: DataFrame, candidates: DataFrame, width: int, percent: int)
         F.ceil(F.sum(F.col("n_shingles") + DOCUMENT_COST) / BLOCK_SHINGLES).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     other = F.explode(F.expr("filter(sequence(0, blocks - 1), x -> x != own or blocks = 1)"))
-    dealt = (spread_join(candidates, blocks, "root", "id", "inner").withColumn("own", own)
-             .select("id", "root", "own", other.alias("other"))
-             .select("id", "root", F.least("own", "other").alias("lower"), F.greatest("own", "other").alias("upper")))
+    # Stored, it tells its real size: texts stay in place while the list of candidates is small.
+    dealt = stored(spread_join(candidates, blocks, "root", "id", "inner").withColumn("own", own)
+                   .select("id", "root", "own", other.alias("other"))
+                   .select("id", "root", F.least("own", "other").alias("lower"), F.greatest("own", "other").alias("upper")))
 
     def link(block: pa.Table) -> pa.Table:
         ids = block["id"].combine_chunks()
@@ -157,18 +162,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Other columns, whatever their names, are not looked at.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sketches = checkpointed(_sketches(docs, width))
-    equal = sketches.filter("content is not null").groupBy("content").agg(
-        F.min("id").alias("id"), F.count("*").alias("copies"))
-    classes = sketches.join(equal, ["content", "id"]).dropDuplicates(["id"]).select("id", "n_shingles", "signature")
-    candidates = checkpointed(
-        _candidates(classes, band_width(percent)).withColumnRenamed("node", "id")
-        .join(classes.select("id", "n_shingles"), "id"))
+    sketches = stored(_sketches(docs, width).withColumn("bands", F.when(F.col("content").isNotNull(), _bands(band_width(percent))))
+                      .drop("signature"))
+    # Equal shingle sets have equal bands, so one shuffle, with copies collapsed before it, makes the classes.
+    equal = stored(sketches.filter("content is not null").groupBy("content").agg(
+        F.min("id").alias("id"), F.count("*").alias("copies"),
+        F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")))
+    candidates = stored(_candidates(equal.filter("id is not null")).withColumnRenamed("node", "id")
+                        .join(equal.groupBy("id").agg(F.max("n_shingles").alias("n_shingles")), "id"))
     links = _confirmed(docs, candidates, width, percent)
     roots = connected_components(links, "id", "linked").withColumnRenamed("node", "id")
-    groups = (equal.join(roots, "id", "left").filter("copies > 1 or root is not null")
+    groups = (equal.select("content", "id", "copies").join(roots, "id", "left").filter("copies > 1 or root is not null")
               .select("content", F.coalesce("root", "id").alias("root")))
     component = F.when(F.col("id").isNotNull(), F.coalesce("root", "id"))
-    return (spread_join(sketches.drop("signature"), groups, "content", "id")
+    return (spread_join(sketches.drop("bands"), groups, "content", "id")
             .select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
                     F.col("id").eqNullSafe(component).alias("kept")))
