@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ludoteca.plans.catalog import silver_details
 from ludoteca.schemas import CATALOG_DATA, USAGE_TEXT
 from ludoteca.sources import fetch as FE
-from ludoteca.sources.files import (list_files, merge_drifted, newest_file_rows,
+from ludoteca.sources.files import (find_files, list_files, merge_drifted, newest_file_rows,
                                     read_json_array, read_parquet_or_empty)
 from ludoteca.streaming import ingest
 from ludoteca.streaming.ingest import ingest_changed_documents
@@ -194,3 +194,11 @@ def test_only_changed_documents_are_opened(spark, monkeypatch):
     os.utime(f"{work}/landing/inbound/details/2.json", (1_800_000_000,) * 2)
     assert load(2).count() == 4 and load(3).count() == 4
     assert opened == [[f"inbound/details/{k}.json" for k in (1, 2, 3)], ["inbound/details/2.json"], []]
+
+
+def test_file_patterns_are_listed_by_tasks(spark, tmp_path):
+    for name in ("a/1.json", "a/2.txt", "b/3.json", "b/.4.json", "b/c/5.json"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("[]")
+    for pattern, wanted in (("*/*.json", ["a/1.json", "b/3.json"]), ("b/c", ["c/5.json"]), ("a/1.json", ["1.json"])):
+        assert sorted(r.path for r in find_files(spark, f"{tmp_path}/{pattern}")[1].collect()) == wanted
