@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ludoteca.functions.time import capture_time
 from ludoteca.plans.usage import COUNTERS
 from ludoteca.sources.upserts import read_upserted
-from ludoteca.streaming.batches import read_batches, write_batch
+from ludoteca.streaming.batches import read_batch, read_batches, write_batch
 from ludoteca.streaming.latest import AVAILABLE_NOW, run_latest_stream
 
 LATEST_USAGE_KEYS = ("account_id", "appid")
@@ -51,21 +51,26 @@ def pass_first_deliveries(batch: DataFrame, batch_id: int, sink: str, seen: str)
     """Pass the rows of each file's first delivery once; later deliveries pass nothing.
 
     A delivery may be split over several batches: the time of each file's first one is kept, and
-    its later rows are passed unless an equal row was.
+    its later rows are passed unless an equal row was. What decides is found from file names and
+    times alone; earlier output is read only for deliveries that go on in this batch.
     """
     spark = batch.sparkSession
     batch = batch.persist()
-    arrived = batch.groupBy("snapshot_file").agg(F.min("landed_at").alias("first_landed_at"))
+    deliveries = batch.select("snapshot_file", F.col("landed_at").alias("first_landed_at")).distinct()
+    arrived = deliveries.groupBy("snapshot_file").agg(F.min("first_landed_at").alias("first_landed_at"))
     known = read_batches(spark, seen, _SEEN_SCHEMA, before=batch_id) \
         .join(arrived.select("snapshot_file"), "snapshot_file", "left_semi")
-    firsts = arrived.join(known, "snapshot_file", "left_anti")
-    rows = (batch.join(firsts.unionByName(known), "snapshot_file")
-            .filter(F.col("landed_at") == F.col("first_landed_at"))
-            .select(*DEDUP_COLUMNS))
-    passed = read_batches(spark, sink, rows.schema, before=batch_id) \
-        .join(known.select("snapshot_file"), "snapshot_file", "left_semi").select(*DEDUP_COLUMNS)
-    write_batch(rows.subtract(passed), sink, batch_id)
-    write_batch(firsts, seen, batch_id)
+    write_batch(arrived.join(known, "snapshot_file", "left_anti"), seen, batch_id)
+    firsts = read_batch(spark, seen, _SEEN_SCHEMA, batch_id)
+    continued = known.join(deliveries, ["snapshot_file", "first_landed_at"], "left_semi")
+    passing = firsts.unionByName(continued).hint("shuffle_hash")
+    rows = (batch.withColumn("first_landed_at", F.col("landed_at"))
+            .join(passing, ["snapshot_file", "first_landed_at"], "left_semi")
+            .select(*DEDUP_COLUMNS).distinct())
+    if not continued.isEmpty():
+        rows = rows.subtract(read_batches(spark, sink, rows.schema, before=batch_id)
+                             .join(continued.select("snapshot_file"), "snapshot_file", "left_semi"))
+    write_batch(rows, sink, batch_id)
     batch.unpersist()
 
 

@@ -163,3 +163,26 @@ def test_usage_ingest_matches_batch_rule_and_resumes(spark):
                       .collect()))
     assert got == want and first < len(got)
     assert spark.table("bronze_test.playtime").count() == len(got)
+
+
+def test_deduplication_reads_earlier_output_only_for_continued_deliveries(spark, tmp_path, monkeypatch):
+    from ludoteca.streaming import usage
+    read, wanted = [], usage.read_batches
+    monkeypatch.setattr(usage, "read_batches", lambda s, path, *a, **k: read.append(path) or wanted(s, path, *a, **k))
+    columns = ", ".join(f"{c} long" for c in ("account_id", "appid", *usage.COUNTERS))
+    sink, seen = str(tmp_path / "sink"), str(tmp_path / "seen")
+
+    def arrive(batch_id, file, minute, appid):
+        row = (file, dt.datetime(2025, 9, 1, 3, minute), 7, appid, *[0] * len(usage.COUNTERS))
+        batch = spark.createDataFrame([row], f"snapshot_file string, landed_at timestamp, {columns}")
+        usage.pass_first_deliveries(batch, batch_id, sink, seen)
+
+    arrive(0, "f", 1, 1)
+    arrive(1, "g", 2, 1)
+    arrive(2, "f", 3, 2)  # delivered again: passes nothing
+    assert sink not in read
+    arrive(3, "f", 1, 1)  # the first delivery goes on, with a row passed before and a new one
+    arrive(4, "f", 1, 3)
+    assert sink in read
+    rows = spark.read.parquet(sink).select("snapshot_file", "appid").collect()
+    assert sorted(map(tuple, rows)) == [("f", 1), ("f", 3), ("g", 1)]
