@@ -1,10 +1,14 @@
 """Plan shape and whole-table laws at sf0.01."""
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
 from ludoteca import jobs
+from ludoteca.plans.landing import latest_delivery_ids
+from ludoteca.plans.usage import playtime_deltas
+from ludoteca.sources.tables import read_table
 
 
 def executed_plan(df) -> str:
@@ -96,3 +100,15 @@ def test_owned_pairs_equal_pairs_of_silver_usage(spark, data_dir):
         silver = jobs.silver_playtime(spark, root).select("account_id", "appid").distinct()
         pairs = owned_pairs(read_table(spark, root, "library_snapshots"))
         assert sorted(map(str, silver.collect())) == sorted(map(str, pairs.collect()))
+
+
+def rows_sorted_in_scan(df) -> bool:
+    """Whether rows are sorted before any shuffle."""
+    lines = executed_plan(df).splitlines()
+    return any("- Sort [" in line and not re.search("Exchange|ShuffleQueryStage", below)
+               for line, below in zip(lines, lines[1:]))
+
+
+def test_newest_captures_sort_no_usage_rows(spark, sf001):
+    for build in (jobs.account_backlog, jobs.approx_top_owned_games, jobs.missing_documents):
+        assert not rows_sorted_in_scan(build(spark, sf001))
