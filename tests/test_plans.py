@@ -112,3 +112,7 @@ def rows_sorted_in_scan(df) -> bool:
 def test_newest_captures_sort_no_usage_rows(spark, sf001):
     for build in (jobs.account_backlog, jobs.approx_top_owned_games, jobs.missing_documents):
         assert not rows_sorted_in_scan(build(spark, sf001))
+
+
+def test_latest_deliveries_sort_no_usage_rows(spark, sf001):
+    assert not rows_sorted_in_scan(latest_delivery_ids(read_table(spark, sf001, "library_snapshots")))
