@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def approx_distinct(df: DataFrame, group: str, value: str, rsd: float = 0.01,
                     name: str = "estimate") -> DataFrame:
-    """HyperLogLog++ estimate of distinct `value` per `group` (relative std. error `rsd`).
+    """HyperLogLog estimate of distinct `value` per `group` (relative std. error `rsd`).
 
-    Each group keeps a fixed-size register array that is merged map-side, so a hot group
-    costs no more memory than a cold one.
+    Each group's sketch is merged map-side. It begins as a short list and grows to at most
+    2^registers entries, so many small groups take little memory and a hot one no more than its cap.
     """
-    return df.groupBy(group).agg(F.approx_count_distinct(value, rsd).cast("double").alias(name))
+    registers = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+    sketch = F.hll_sketch_agg(F.col(value), registers)
+    return df.groupBy(group).agg(F.hll_sketch_estimate(sketch).cast("double").alias(name))
 
 
 def top_k_counts(pairs: DataFrame, item: str, holder: str, k: int, name: str) -> DataFrame:
