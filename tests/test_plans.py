@@ -118,5 +118,9 @@ def test_latest_deliveries_sort_no_usage_rows(spark, sf001):
     assert not rows_sorted_in_scan(latest_delivery_ids(read_table(spark, sf001, "library_snapshots")))
 
 
+def test_quality_report_shuffles_once(spark, sf001):
+    assert executed_plan(jobs.snapshot_quality_report(spark, sf001)).count("Exchange ") == 1
+
+
 def test_small_groups_of_estimates_take_little_memory(spark, sf001):
     assert "hll_sketch_agg" in executed_plan(jobs.approx_owners_per_game(spark, sf001))
