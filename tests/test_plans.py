@@ -124,3 +124,11 @@ def test_quality_report_shuffles_once(spark, sf001):
 
 def test_small_groups_of_estimates_take_little_memory(spark, sf001):
     assert "hll_sketch_agg" in executed_plan(jobs.approx_owners_per_game(spark, sf001))
+
+
+def test_two_files_of_one_capture_are_one_capture(spark):
+    day = "inbound/playtime/7/2025-09-%02d_03-00-00%s.json"
+    rows = [(7, 1, day % (1, ""), 10), (7, 1, day % (2, ""), 30), (7, 1, day % (2, "-copy"), 40)]
+    deltas = playtime_deltas(spark.createDataFrame(
+        rows, "account_id long, appid long, snapshot_file string, playtime_forever long")).collect()
+    assert [(r.prev_minutes, r.minutes) for r in deltas] == [(10, 40)]
