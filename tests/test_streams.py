@@ -5,6 +5,7 @@ import glob
 import json
 import os
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -165,6 +166,34 @@ def test_usage_ingest_matches_batch_rule_and_resumes(spark):
     assert spark.table("bronze_test.playtime").count() == len(got)
 
 
+def test_usage_ingest_keeps_landed_names_out_of_the_session_and_can_keep_running(spark):
+    work = tempfile.mkdtemp(prefix="arrivals-")
+    ds = deliveries(ROWS)
+    for i, (_, rows) in enumerate(reversed(ds[1:])):  # landed in another order than their times
+        land_delivery(f"{work}/landing", f"d{i}", rows)
+    spark.conf.set("spark.sql.streaming.noDataProgressEventInterval", "500ms")
+    query = start_usage_ingest(spark, f"{work}/landing/*/inbound/playtime/*/*.json", f"{work}/bronze", f"{work}/ck",
+                               files_per_batch=2, table=None, trigger={"processingTime": "200 milliseconds"})
+    spark.conf.unset("spark.sql.streaming.noDataProgressEventInterval")
+    try:
+        query.processAllAvailable()
+        lists = [spark.read.parquet(f"{work}/ck/arrivals/batch={k}").agg(F.min("modified_at"), F.max("modified_at")).first()
+                 for k in range(len(os.listdir(f"{work}/ck/arrivals")))]
+        assert len(lists) > 1 and all(a[1] <= b[0] for a, b in zip(lists, lists[1:]))
+        land_delivery(f"{work}/landing", "late", ds[0][1])
+        files = set()
+        for _ in range(60):
+            files = {r.snapshot_file for r in read_bronze_usage(spark, f"{work}/bronze").collect()}
+            if ds[0][0][0] in files:
+                break
+            time.sleep(0.5)
+        assert ds[0][0][0] in files
+    finally:
+        query.stop()
+    sources = glob.glob(f"{work}/ck/sources/**/*", recursive=True)
+    assert sources and not any("inbound/playtime" in open(p, errors="replace").read() for p in sources if os.path.isfile(p))
+
+
 def test_deduplication_reads_earlier_output_only_for_continued_deliveries(spark, tmp_path, monkeypatch):
     from ludoteca.streaming import usage
     read, wanted = [], usage.read_batches
