@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from ludoteca.operators.cooccurrence import pair_counts
 from ludoteca.operators.links import follow_links
-from ludoteca.operators.relational import latest_per_key, new_rows, rows_at_max
+from ludoteca.operators.relational import latest_per_key, new_rows, rows_at_greatest, rows_at_max
 from ludoteca.plans.bronze import first_delivery_rows
 
 
@@ -90,3 +90,11 @@ def test_first_delivery_rows_rule(spark):
                   key=str) == [
         ("f0", 20, "11", "9"), ("f1", 10, "10", "4"), ("f1", 10, "10", "6"),
         ("f1", 10, None, "1"), ("f1", 30, None, "1")]
+
+
+def test_rows_at_greatest_time_then_name(spark):
+    rows = [(1, 5, "b", 1), (1, 7, "a", 2), (1, 7, "c", 3), (1, 7, "c", 3), (1, 7, "c", 4), (1, None, "z", 5),
+            (2, 1, "x", 6), (3, None, "x", 7)]
+    df = spark.createDataFrame(rows, "k long, t long, name string, v long")
+    got = sorted((r.k, r.t, r.name, r.v) for r in rows_at_greatest(df, ["k"], "t", "name").collect())
+    assert got == [(1, 7, "c", 3), (1, 7, "c", 4), (2, 1, "x", 6)]

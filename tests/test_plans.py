@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ludoteca import jobs
 from ludoteca.plans.landing import latest_delivery_ids
-from ludoteca.plans.usage import playtime_deltas
+from ludoteca.plans.usage import current_library, playtime_deltas
 from ludoteca.sources.tables import read_table
 
 
@@ -118,6 +118,18 @@ def test_latest_deliveries_sort_no_usage_rows(spark, sf001):
     assert not rows_sorted_in_scan(latest_delivery_ids(read_table(spark, sf001, "library_snapshots")))
 
 
+def file_names_grouped_in_scan(df) -> bool:
+    """Whether rows are grouped by file name before any shuffle."""
+    return any("Scan parquet" in stage and re.search(r"Aggregate\(keys=\[[^\]]*snapshot_file", stage)
+               for stage in executed_plan(df).split("Exchange "))
+
+
+def test_newest_captures_keep_no_file_names_in_scan(spark, sf001):
+    snapshots = read_table(spark, sf001, "library_snapshots")
+    for found in (current_library(snapshots), latest_delivery_ids(snapshots)):
+        assert not file_names_grouped_in_scan(found)
+
+
 def test_quality_report_shuffles_once(spark, sf001):
     assert executed_plan(jobs.snapshot_quality_report(spark, sf001)).count("Exchange ") == 1
 
