@@ -215,3 +215,14 @@ def test_deduplication_reads_earlier_output_only_for_continued_deliveries(spark,
     assert sink in read
     rows = spark.read.parquet(sink).select("snapshot_file", "appid").collect()
     assert sorted(map(tuple, rows)) == [("f", 1), ("f", 3), ("g", 1)]
+
+
+def test_latest_usage_sorts_only_rows_dealt_out_by_key(spark):
+    work = tempfile.mkdtemp(prefix="latest-")
+    spark.createDataFrame(ROWS, LANDED_USAGE).write.parquet(f"{work}/in")
+    stream = spark.readStream.schema(LANDED_USAGE).parquet(f"{work}/in")
+    query = SU.start_latest_usage(stream, f"{work}/t", f"{work}/ck")
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    before_shuffles = plan.split("Exchange ")[-1]
+    assert "parquet" in before_shuffles and "Sort" not in before_shuffles
