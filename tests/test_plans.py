@@ -130,6 +130,12 @@ def test_newest_captures_keep_no_file_names_in_scan(spark, sf001):
         assert not file_names_grouped_in_scan(found)
 
 
+def test_candidates_are_listed_with_their_account_together(spark, sf001):
+    stages = executed_plan(jobs.game_recommendations(spark, sf001)).split("Exchange ")
+    listing = [stage for stage in stages if "Generate explode(concat(" in stage]
+    assert len(listing) == 1 and "Join" not in listing[0]
+
+
 def test_quality_report_shuffles_once(spark, sf001):
     assert executed_plan(jobs.snapshot_quality_report(spark, sf001)).count("Exchange ") == 1
 
