@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ludoteca.llm import wordhash
 from ludoteca.llm.components import connected_components
-from ludoteca.llm.skew import spread_join
+from ludoteca.llm.skew import likely_in, spread_join
 from ludoteca.session import stored
 
 MINIMA = 168
@@ -135,7 +135,8 @@ def _confirmed(docs: DataFrame, candidates: DataFrame, width: int, percent: int)
         F.ceil(F.sum(F.col("n_shingles") + DOCUMENT_COST) / BLOCK_SHINGLES).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     other = F.explode(F.expr("filter(sequence(0, blocks - 1), x -> x != own or blocks = 1)"))
-    # Stored, it tells its real size: texts stay in place while the list of candidates is small.
+    # Stored, it tells its real size: texts stay in place while the list of candidates is small. Once it isn't,
+    # only texts of candidates are shuffled.
     dealt = stored(spread_join(candidates, blocks, "root", "id", "inner").withColumn("own", own)
                    .select("id", "root", "own", other.alias("other"))
                    .select("id", "root", F.least("own", "other").alias("lower"), F.greatest("own", "other").alias("upper")))
@@ -146,7 +147,7 @@ def _confirmed(docs: DataFrame, candidates: DataFrame, width: int, percent: int)
         return pa.table({"id": ids, "linked": ids.take(links_within(list(_shingle_sets(text, width)), percent))})
 
     kind = docs.schema["id"].dataType.simpleString()
-    return (docs.join(dealt, "id").groupBy("root", "lower", "upper")
+    return (likely_in(docs, dealt, "id").join(dealt, "id").groupBy("root", "lower", "upper")
             .applyInArrow(link, f"id {kind}, linked {kind}").filter("id != linked"))
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 SALTS = 8
 #: Most rows of a table that is sent whole to every executor.
 BROADCAST_ROWS = 10_000
+#: Bits of the map that `likely_in` sends to every executor, 8 MB at most.
+MAP_BITS = 1 << 26
 
 
 def spread_join(rows: DataFrame, groups: DataFrame, key: str, by: str, how: str = "left") -> DataFrame:
@@ -35,6 +37,23 @@ def lookup_join(rows: DataFrame, groups: DataFrame, key: str, by: str, how: str
     return spread_join(rows, groups, key, by, how)
 
 
+def likely_in(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """`rows` without most of those whose `key` isn't in `ids`; none that is in it gets lost.
+
+    For a join of wide rows to a share of their keys: the others needn't be shuffled. Hashes of the
+    keys are marked in a map of bounded size, so the more keys there are, the more other rows stay.
+    """
+    part, bits = free_name(rows, "_part"), free_name(rows, "_bits")
+    place = F.pmod(F.xxhash64(key), F.lit(MAP_BITS)) + 1
+    # Marks are brought together first: each task would else send a map of its own.
+    marked = (ids.select(place.alias("place")).withColumn(part, F.bitmap_bucket_number("place")).repartition(part)
+              .groupBy(part).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias(bits)))
+    position = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring(bits, (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.withColumn(part, F.bitmap_bucket_number(place)).join(F.broadcast(marked), part)
+            .filter(F.getbit(byte, (position % 8).cast("int")) == 1).select(*rows.columns))
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """`name`, or the first of `name_`, `name__`, ... that no column of `df` has."""
     taken = {c.lower() for c in df.columns}
