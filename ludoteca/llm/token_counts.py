@@ -1,14 +1,14 @@
 """Token counts of texts by finite-state transducers compiled from a tokenizer file.
 
 A byte-pair tokenizer cuts a text into words and merges each word's symbols. Both steps run as
-deterministic machines here:
+finite-state machines here:
 
 * The word splitter is an automaton over character classes. Long texts are cut into chunks; each
   chunk's map from entry state to exit state is computed for all chunks at once, the maps are
   composed by a parallel prefix scan, and then every chunk knows the state it starts in.
-* The word machine reads a word symbol by symbol. Its transitions carry the change in the number of
-  tokens, so a word's count is the sum along its path. States are made when first met: a state
-  holds the vocabulary entries that may still be completed and the token each would follow.
+* The word machine reads a word token by token. Its states are the vocabulary's tokens, and an arc
+  leads to each token that merging leaves as it is after the one before. One path spells a word, and
+  a word's count is the number of its arcs. Arcs are worked out when first met.
 """
 
 from __future__ import annotations
@@ -31,10 +31,12 @@ from pyspark.sql import functions as F
 CHUNK = 64
 #: Characters split at once; texts are gathered up to it, longer ones are cut at white space.
 BATCH_CHARACTERS = 1 << 20
-#: Bytes of transitions, roughly, that each process keeps in memory; all are dropped beyond it.
-REMEMBERED = 96 << 20
+#: Arcs of the word machine and starts of words that each process keeps; all are dropped beyond it.
+KEPT_ARCS = 400_000
+#: Symbols of a word that are looked up at once to find the token they start with.
+LOOK_AHEAD = 6
 #: Words that are kept, and the longest of them.
-KEPT_WORDS, KEPT_WORD = 200_000, 64
+KEPT_WORDS, KEPT_WORD = 400_000, 64
 
 _SPACE, _LETTER, _NUMBER, _OTHER, _SHORT_ENDING, _LONG_ENDING = range(6)
 #: Next state of the word splitter for (state, class): 0 between tokens, 1 in letters, 2 in other
@@ -54,16 +56,33 @@ def _classes() -> np.ndarray:
     return table
 
 
+@lru_cache(1)
+def _maps() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every map from entry to exit state that a text can have, numbered from 0 for that of no text.
+
+    Returns the number after one more character of a class, the number of two maps one after the
+    other, and the state that each leads to from state 0.
+    """
+    maps = [tuple(range(len(_NEXT)))]
+    for known in maps:  # grows while it is read
+        maps += {tuple(_NEXT[list(known), kind].tolist()) for kind in range(_NEXT.shape[1])} - set(maps)
+    number = {known: k for k, known in enumerate(maps)}
+    longer = [[number[tuple(_NEXT[list(known), kind].tolist())] for kind in range(_NEXT.shape[1])] for known in maps]
+    joined = [[number[tuple(then[state] for state in first)] for then in maps] for first in maps]
+    return np.array(longer, np.uint8), np.array(joined, np.uint8), np.array([known[0] for known in maps], np.uint8)
+
+
 def _entry_states(classes: np.ndarray) -> np.ndarray:
     """State of the splitter at the start of each row of a (chunks, CHUNK) array of classes."""
-    maps = np.tile(np.arange(len(_NEXT), dtype=np.uint8), (len(classes), 1))
+    longer, joined, exits = _maps()
+    maps = np.zeros(len(classes), np.uint8)
     for column in classes.T:
-        maps = _NEXT[maps, column[:, None]]
+        maps = longer[maps, column]
     reach = 1
     while reach < len(maps):
-        maps[reach:] = np.take_along_axis(maps[reach:], maps[:-reach], 1)
+        maps[reach:] = joined[maps[:-reach], maps[reach:]]
         reach *= 2
-    return np.concatenate([np.zeros(1, np.uint8), maps[:-1, 0]])
+    return np.concatenate([np.zeros(1, np.uint8), exits[maps[:-1]]])
 
 
 def split_words(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -102,39 +121,46 @@ class WordMachine(dict):
         self.ending = ending
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in merges]
         self.ranks = {(self._symbols(a), self._symbols(b)): k for k, (a, b) in reversed(list(enumerate(pairs)))}
-        made = {self._symbols(a) + self._symbols(b) for a, b in pairs}
-        # A trie of the tokens: children by (node, symbol), and the token that ends at a node.
-        self.children: dict[tuple[int, str], int] = {}
-        self.token_at: dict[int, str] = {}
-        self.inner: set[int] = set()
-        size = 1
+        self.halves = {a + b: (a, b) for a, b in self.ranks}
+        made = set(self.halves)
+        # Each token comes of one merge, later than those of its halves: its edges tell when it was what.
+        self.ordered = len(made) == len(self.ranks) and all(
+            self.ranks.get(self.halves.get(half), -1) < rank for pair, rank in self.ranks.items() for half in pair)
+        self.edges: tuple[dict[str, list], dict[str, list]] = {}, {}
+        # A trie of the tokens: children by symbol, and under "" the token that ends at a node.
+        self.trie: dict = {}
+        self.shorter: dict[str, str] = {}
         for token in made | set(self.letters) | set(self.final.values()):
-            node = 0
+            node = self.trie
             for symbol in token:
-                self.inner.add(node)
-                if (node, symbol) not in self.children:
-                    self.children[node, symbol] = size
-                    size += 1
-                node = self.children[node, symbol]
-            self.token_at[node] = token
+                node = node.setdefault(symbol, {})
+            node[""] = token
         self.forget()
+        self.reach = max(map(len, made), default=1)
+        for token in made:
+            self.shorter[token] = self._longest(token[:-1])
 
     def forget(self) -> None:
-        """Drop all transitions met so far."""
+        """Drop all arcs met so far."""
         self.held = 0
-        self.follows: dict[tuple[str, str], bool] = {}
-        self.states: list[tuple] = [((0, "", 0),)]
-        self.numbers = {self.states[0]: 0}
-        # Keys hold a state and a symbol, values the next state and the change plus 2**15, packed to save memory.
-        self.moves: dict[int, int] = {}
-
-    def _number(self, key: tuple) -> int:
-        """Number of a state, a new one if it has not been met."""
-        number = self.numbers.setdefault(key, len(self.states))
-        if number == len(self.states):
-            self.states.append(key)
-            self.held += 250 + 90 * len(key)
-        return number
+        self.follows: dict[str, dict[str, bool]] = {}
+        self.ahead: dict[str, str] = {}
+
+    def _longest(self, symbols: str) -> str:
+        """The longest token that a string of symbols starts with; kept if its first few tell."""
+        node, token = self.trie, ""
+        for read, symbol in enumerate(symbols):
+            if symbol not in node:
+                break
+            node = node[symbol]
+            if "" in node:
+                token = node[""]
+        else:
+            read = len(symbols)
+        if read < LOOK_AHEAD:
+            self.held += 1
+            self.ahead[symbols[:LOOK_AHEAD]] = token
+        return token
 
     def _symbols(self, token: str) -> str:
         """A vocabulary entry with its word ending folded into the last symbol."""
@@ -153,47 +179,74 @@ class WordMachine(dict):
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def _may_follow(self, token: str, before: str) -> bool:
-        """Whether two tokens stay as they are side by side; a text's tokens are the one such chain."""
-        known = self.follows.get((before, token))
+    def _edge(self, token: str, side: int) -> list[tuple[str, float]]:
+        """What stands at the left (0) or right (1) end of a token while it is merged, each with the rank that ends it."""
+        known = self.edges[side].get(token)
         if known is None:
-            self.held += 200
-            known = self.follows[before, token] = self.merged(before + token) == ([before, token] if before else [token])
+            known, part, until = [], token, float("inf")
+            while part in self.halves:
+                known.append((part, until))
+                until = self.ranks[self.halves[part]]
+                part = self.halves[part][side]
+            known.append((part, until))
+            self.edges[side][token] = known
         return known
 
-    def _move(self, state: int, symbol: str) -> int:
-        """Next state and the change in the number of tokens, as kept in `moves`."""
-        going, last, count = [], "", 0
-        for node, before, tokens in self.states[state]:
-            node = self.children.get((node, symbol))
-            if node is None:
-                continue
-            if node in self.token_at and not last and self._may_follow(self.token_at[node], before):
-                last, count = self.token_at[node], tokens + 1
-            if node in self.inner:
-                going.append((node, before, tokens))
-        key = (*((node, before, tokens - count) for node, before, tokens in going), (0, last, 0))
-        move = self.moves[state << 16 | ord(symbol)] = self._number(key) << 16 | count + (1 << 15)
-        self.held += 120
-        return move
+    def _stay_apart(self, before: str, token: str) -> bool:
+        """Whether no merge joins the end of one token to the start of the next; of equal merges the left one is first."""
+        ranks = self.ranks
+        for right, right_until in self._edge(before, 1):
+            for left, left_until in self._edge(token, 0):
+                rank = ranks.get((right, left))
+                if rank is not None and rank < right_until and rank <= left_until:
+                    return False
+        return True
+
+    def _may_follow(self, token: str, before: str) -> bool:
+        """Whether two tokens stay as they are side by side; a text's tokens are the one such chain."""
+        arcs = self.follows.setdefault(before, {})
+        if token not in arcs:
+            self.held += 1
+            if before and self.ordered:
+                arcs[token] = self._may_follow(token, "") and self._stay_apart(before, token)
+            else:
+                arcs[token] = self.merged(before + token) == ([before, token] if before else [token])
+        return arcs[token]
 
     def __missing__(self, word: str) -> int:
-        symbols = [self.letters[b] for b in word.encode("utf-8", "surrogatepass")]
-        symbols[-1] = self.final[symbols[-1]]
-        state = total = 0
-        for symbol in symbols:
-            if self.held > REMEMBERED:
-                now = self.states[state]
-                self.forget()
-                state = self._number(now)
-            move = self.moves.get(state << 16 | ord(symbol)) or self._move(state, symbol)
-            state, change = move >> 16, (move & 0xFFFF) - (1 << 15)
-            total += change
+        symbols = "".join([self.letters[b] for b in word.encode("utf-8", "surrogatepass")])
+        symbols = symbols[:-1] + self.final[symbols[-1]]
+        if self.held > KEPT_ARCS:
+            self.forget()
+        ahead, follows, shorter, none = self.ahead, self.follows, self.shorter, {}
+        path, at, before, end = [], 0, "", len(symbols)
+        # Only one path leads to each place in a word, so a place without a way on is never tried again.
+        closed = set()
+        token = ahead.get(symbols[:LOOK_AHEAD]) or self._longest(symbols[: self.reach])
+        while True:
+            arcs = follows.get(before, none)
+            while token:
+                known = arcs.get(token)
+                if (self._may_follow(token, before) if known is None else known) and at + len(token) not in closed:
+                    break
+                token = shorter.get(token)
+            if token:
+                path.append(token)
+                at += len(token)
+                if at == end:
+                    break
+                before = token
+                token = ahead.get(symbols[at : at + LOOK_AHEAD]) or self._longest(symbols[at : at + self.reach])
+            else:
+                closed.add(at)
+                last = path.pop()
+                at -= len(last)
+                before, token = path[-1] if path else "", shorter.get(last)
         if len(word) <= KEPT_WORD:
             if len(self) >= KEPT_WORDS:
                 self.clear()
-            self[word] = total
-        return total
+            self[word] = len(path)
+        return len(path)
 
 
 class TokenCounter:
